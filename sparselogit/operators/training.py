@@ -227,19 +227,65 @@ def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
     limit = max_sweeps if sweeps is None else sweeps - 1
     hd = H @ delta
     scale = max(1.0, float(np.max(np.abs(beta))) if d else 1.0)
-    for _ in range(limit):
+    everything = [j for j in range(d) if diag[j] > 0]
+
+    def sweep(coords) -> float:
         biggest = 0.0
-        for j in range(d):
-            if diag[j] <= 0:
-                continue
+        for j in coords:
             old = delta[j]
             u = g[j] + beta[j] * diag[j] - (hd[j] - diag[j] * old)
             new = _soft(u, lam) / diag[j] - beta[j]
             if new != old:
-                hd += H[:, j] * (new - old)
+                hd[:] += H[:, j] * (new - old)
                 delta[j] = new
                 biggest = max(biggest, abs(new - old))
-        if biggest <= inner_tol * scale:
+        return biggest
+
+    def polish() -> bool:
+        """Solve the model exactly on the current non-zero set and signs; keep
+        the solution when its signs agree and the zero coordinates satisfy
+        their optimality conditions."""
+        b = beta + delta
+        act = [j for j in everything if b[j] != 0.0]
+        if not act:
+            return False
+        idx = np.array(act)
+        rhs = g[idx] + H[np.ix_(idx, idx)] @ beta[idx] + H[np.ix_(idx, np.setdiff1d(np.arange(d), idx))] @ \
+            beta[np.setdiff1d(np.arange(d), idx)] - lam * np.sign(b[idx])
+        try:
+            sol = np.linalg.solve(H[np.ix_(idx, idx)], rhs)
+        except np.linalg.LinAlgError:
+            return False
+        if not np.all(np.sign(sol) == np.sign(b[idx])):
+            return False
+        cand = np.zeros(d)
+        cand[idx] = sol
+        step = cand - beta
+        resid = g - H @ step
+        rest = np.setdiff1d(np.array(everything, dtype=int), idx)
+        if rest.size and np.any(np.abs(resid[rest]) > lam * (1 + 1e-9) + 1e-12):
+            return False
+        delta[:] = step
+        return True
+
+    done = 0
+    rounds = 0
+    while done < limit:
+        # Full sweep, then sweeps over the non-zero coordinates until they settle;
+        # every few rounds try to finish exactly on the current non-zero set.
+        change = sweep(everything)
+        done += 1
+        if change <= inner_tol * scale:
+            break
+        active = [j for j in everything if beta[j] + delta[j] != 0.0]
+        inner = 0
+        while done < limit and inner < 20:
+            done += 1
+            inner += 1
+            if sweep(active) <= inner_tol * scale:
+                break
+        rounds += 1
+        if polish():
             break
     return delta + 0.0
 
