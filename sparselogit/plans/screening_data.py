@@ -99,3 +99,45 @@ def write_prepared_parts(obs: DataFrame, out_dir: str) -> tuple[str, str]:
     to_feature_major(obs.filter(F.col("split") == "train")).write.mode("overwrite").parquet(train_path)
     flat_rows(obs.filter(F.col("split") == "test")).write.mode("overwrite").parquet(test_path)
     return train_path, test_path
+
+
+def _finite_sql(c: str) -> str:
+    return f"{c} IS NOT NULL AND isfinite({c}::DOUBLE)"
+
+
+# DuckDB statement of the prepared observations, as a WITH clause ending in
+# `prepared`; the reference the Spark preparation is tested against.
+PREPARED_SCREENINGS_SQL = f"""
+WITH dist AS (SELECT DISTINCT * FROM screenings),
+lat AS (SELECT *, max(received_ts) OVER (PARTITION BY record_id) AS mx FROM dist),
+top AS (SELECT *, count(*) OVER (PARTITION BY record_id) AS c FROM lat WHERE received_ts = mx),
+cur AS (SELECT * EXCLUDE (mx, c) FROM top WHERE c = 1),
+ok AS (SELECT * FROM cur WHERE {' AND '.join(_finite_sql(c) for c in SCREENING_FEATURES)}
+       AND event_10y IN (0, 1)),
+h AS (SELECT *, ('0x' || substr(md5('42:' || record_id), 1, 8))::BIGINT AS hh FROM ok),
+r AS (SELECT *, row_number() OVER (ORDER BY hh, record_id) AS rn, count(*) OVER () AS n FROM h),
+prepared AS (
+  SELECT record_id AS row_id,
+         [1.0::DOUBLE, {', '.join(f'{c}::DOUBLE' for c in SCREENING_FEATURES)}] AS features,
+         (2 * event_10y - 1)::INTEGER AS label,
+         CASE WHEN rn <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split,
+         clinic_id, subject_id
+  FROM r)
+"""
+
+# DuckDB: coefficients of saved model 1 in feature order, as a one-row `b` table
+# (b0 the intercept), appended to PREPARED_SCREENINGS_SQL.
+MODEL_ONE_SQL = """,
+mc AS (SELECT feature, any_value(coefficient) AS c FROM model_coefficients
+       WHERE model_id = 1 GROUP BY feature),
+b AS (SELECT """ + ", ".join(
+    f"coalesce(max(c) FILTER (WHERE feature = '{n}'), 0)::DOUBLE AS b{j}"
+    for j, n in enumerate(FEATURE_NAMES)) + """ FROM mc),
+scored AS (
+  SELECT p.*, (""" + " + ".join(f"b{j} * p.features[{j + 1}]" for j in range(len(FEATURE_NAMES))) + """) AS margin
+  FROM prepared p CROSS JOIN b),
+scored_p AS (
+  SELECT *, 1 / (1 + exp(-margin)) AS probability,
+         CASE WHEN 1 / (1 + exp(-margin)) > 0.5 THEN 1 ELSE -1 END AS prediction
+  FROM scored)
+"""

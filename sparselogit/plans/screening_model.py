@@ -19,7 +19,8 @@ from sparselogit.operators.training import (
     line_search_many, objective_value,
 )
 from sparselogit.plans.screening_data import (
-    FEATURE_NAMES, assemble_flat, materialize, prepared, write_prepared_parts,
+    FEATURE_NAMES, MODEL_ONE_SQL, PREPARED_SCREENINGS_SQL, assemble_flat, materialize, prepared,
+    write_prepared_parts,
 )
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import read_table
@@ -413,3 +414,110 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, rel_error: floa
                               F.col(f"q{j}").getItem(i).alias("value"))
                      for j, name in enumerate(FEATURE_NAMES[1:], start=1) for i, q in enumerate(qs)])
     return wide.select(F.explode(rows).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the results of the jobs above (tests compare with them)
+# ---------------------------------------------------------------------------
+
+_SCORED = PREPARED_SCREENINGS_SQL + MODEL_ONE_SQL
+_SOFTPLUS = "(greatest(t, 0) + ln(1 + exp(-abs(t))))"
+
+TEST_ACCURACY_SQL = _SCORED + """
+SELECT count(*) AS n, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM scored_p WHERE split = 'test'"""
+
+CONFUSION_MATRIX_SQL = _SCORED + """
+SELECT l.label, q.prediction, count(s.row_id) AS n
+FROM (VALUES (-1), (1)) l(label) CROSS JOIN (VALUES (-1), (1)) q(prediction)
+LEFT JOIN (SELECT * FROM scored_p WHERE split = 'test') s
+  ON s.label = l.label AND s.prediction = q.prediction
+GROUP BY l.label, q.prediction"""
+
+ACCURACY_BY_CLINIC_SQL = _SCORED + """
+SELECT s.clinic_id, any_value(c.clinic_name) AS clinic_name, count(*) AS n,
+       count(*) FILTER (WHERE prediction = label) AS n_correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM scored_p s LEFT JOIN clinics c USING (clinic_id)
+WHERE split = 'test' GROUP BY s.clinic_id"""
+
+HELD_OUT_LOG_LOSS_SQL = _SCORED + """
+SELECT count(*) AS n,
+       avg(greatest(-label * margin, 0) + ln(1 + exp(-abs(-label * margin)))) AS log_loss,
+       avg(pow(probability - (label + 1) / 2, 2)) AS brier
+FROM scored_p WHERE split = 'test'"""
+
+CALIBRATION_SQL = _SCORED + """
+SELECT least(floor(10 * probability), 9)::INTEGER AS bin, count(*) AS n, avg(probability) AS mean_p,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed
+FROM scored_p WHERE split = 'test' GROUP BY 1"""
+
+ROC_AUC_SQL = _SCORED + """,
+t AS (SELECT margin, label FROM scored_p WHERE split = 'test'),
+rk AS (SELECT label, rank() OVER (ORDER BY margin) AS lo,
+              count(*) OVER (PARTITION BY margin) AS ties FROM t)
+SELECT count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = -1) AS n_neg,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label = -1) > 0 THEN
+         (sum(CASE WHEN label = 1 THEN lo + (ties - 1) / 2.0 ELSE 0 END)
+          - count(*) FILTER (WHERE label = 1) * (count(*) FILTER (WHERE label = 1) + 1) / 2.0)
+         / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label = -1)) END AS auc
+FROM rk"""
+
+PREDICTED_PROBABILITIES_SQL = _SCORED + "SELECT row_id, margin, probability FROM scored_p"
+
+PENALIZED_LOSS_SQL = _SCORED + """
+SELECT count(*) AS n,
+       sum(greatest(-label * margin, 0) + ln(1 + exp(-abs(-label * margin)))) AS loss,
+       any_value(""" + " + ".join(f"abs(b{j})" for j in range(len(FEATURE_NAMES))) + """) AS penalty,
+       sum(greatest(-label * margin, 0) + ln(1 + exp(-abs(-label * margin))))
+         + any_value(""" + " + ".join(f"abs(b{j})" for j in range(len(FEATURE_NAMES))) + """) AS objective
+FROM scored_p, b WHERE split = 'train'"""
+
+WORKING_RESPONSE_SQL = _SCORED + """
+SELECT row_id, (label + 1) / 2 - probability AS residual, probability * (1 - probability) AS weight,
+       CASE WHEN probability * (1 - probability) <> 0
+            THEN ((label + 1) / 2 - probability) / (probability * (1 - probability)) END AS response
+FROM scored_p WHERE split = 'train'"""
+
+LOSS_GRADIENT_SQL = _SCORED + """,
+u AS (SELECT unnest(range(0, 16)) AS j),
+names AS (SELECT * FROM (VALUES """ + ", ".join(f"({j}, '{n}')" for j, n in enumerate(FEATURE_NAMES)) + """) v(j, feature))
+SELECT u.j::INTEGER AS feature_id, names.feature,
+       -sum(s.features[u.j + 1] * ((s.label + 1) / 2 - s.probability)) AS gradient
+FROM u JOIN names USING (j) CROSS JOIN (SELECT * FROM scored_p WHERE split = 'train') s
+GROUP BY u.j, names.feature"""
+
+WEIGHTED_GRAM_SQL = _SCORED + """,
+pairs AS (SELECT a.j, b.k FROM (SELECT unnest(range(0, 16)) AS j) a, (SELECT unnest(range(0, 16)) AS k) b
+          WHERE a.j <= b.k)
+SELECT pairs.j::INTEGER AS j, pairs.k::INTEGER AS k,
+       sum(s.probability * (1 - s.probability) * s.features[pairs.j + 1] * s.features[pairs.k + 1]) AS h
+FROM pairs CROSS JOIN (SELECT * FROM scored_p WHERE split = 'train') s GROUP BY pairs.j, pairs.k"""
+
+CLASS_BALANCE_SQL = PREPARED_SCREENINGS_SQL + """
+SELECT split, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM prepared GROUP BY split, label"""
+
+SPLIT_LEAKAGE_SQL = PREPARED_SCREENINGS_SQL + """
+SELECT subject_id, count(*) FILTER (WHERE split = 'train') AS n_train,
+       count(*) FILTER (WHERE split = 'test') AS n_test
+FROM prepared GROUP BY subject_id
+HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'test') > 0"""
+
+MAJORITY_BASELINE_SQL = PREPARED_SCREENINGS_SQL + """,
+m AS (SELECT CASE WHEN count(*) FILTER (WHERE split = 'train' AND label = 1)
+                     > count(*) FILTER (WHERE split = 'train' AND label = -1) THEN 1 ELSE -1 END AS maj
+      FROM prepared)
+SELECT maj AS majority_label, count(*) AS n_test, count(*) FILTER (WHERE label = maj) AS n_correct,
+       count(*) FILTER (WHERE label = maj) / count(*) AS accuracy
+FROM prepared, m WHERE split = 'test' GROUP BY maj"""
+
+FEATURE_SUMMARY_SQL = PREPARED_SCREENINGS_SQL + """,
+u AS (SELECT unnest(range(1, 16)) AS j),
+names AS (SELECT * FROM (VALUES """ + ", ".join(f"({j}, '{n}')" for j, n in enumerate(FEATURE_NAMES) if j) + """) v(j, feature))
+SELECT names.feature, count(p.features[u.j + 1]) AS n, avg(p.features[u.j + 1]) AS mean,
+       stddev_samp(p.features[u.j + 1]) AS stddev, min(p.features[u.j + 1]) AS min,
+       max(p.features[u.j + 1]) AS max
+FROM u JOIN names USING (j) CROSS JOIN (SELECT * FROM prepared WHERE split = 'train') p
+GROUP BY names.feature"""

@@ -21,7 +21,7 @@ from sparselogit.operators import prepare as P
 from sparselogit.operators.reshape import to_feature_major
 from sparselogit.operators.scoring import coefficient_vector
 from sparselogit.plans.screening_data import (
-    FEATURE_NAMES, LABEL, current_screenings, flat_rows, materialize, prepared,
+    FEATURE_NAMES, LABEL, PREPARED_SCREENINGS_SQL, current_screenings, flat_rows, materialize, prepared,
 )
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import SCREENING_FEATURES, SCREENINGS_SCHEMA, read_table
@@ -241,3 +241,90 @@ def screenings_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFr
     merged, _ = merge_outcomes(cur, read_table(spark, data_dir, "outcome_updates"))
     return cur.drop(LABEL).join(merged.select("record_id", LABEL), "record_id") \
         .select(*[f.name for f in SCREENINGS_SCHEMA.fields])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the results of the jobs above (tests compare with them)
+# ---------------------------------------------------------------------------
+
+_FEATS = ", ".join(SCREENING_FEATURES)
+_MISSING_ANY = " OR ".join(f"{c} IS NULL OR isnan({c}::DOUBLE)" for c in SCREENING_FEATURES + [LABEL])
+_INF_ANY = " OR ".join(f"isinf({c}::DOUBLE)" for c in SCREENING_FEATURES)
+
+PREPARED_DATASET_SQL = PREPARED_SCREENINGS_SQL + "SELECT row_id, features, label, split FROM prepared"
+
+DROP_MISSING_SQL = f"SELECT record_id, received_ts, event_10y FROM screenings WHERE NOT ({_MISSING_ANY})"
+
+ADD_INTERCEPT_SQL = "SELECT 1 AS constant, record_id, received_ts, age_years FROM screenings"
+
+ENCODED_LABELS_SQL = """
+SELECT record_id, received_ts, event_10y,
+       CASE WHEN (SELECT bool_or(event_10y = 0) FROM screenings) THEN 2 * event_10y - 1
+            ELSE event_10y END AS label
+FROM screenings"""
+
+ASSEMBLED_FEATURES_SQL = ("SELECT record_id, [1.0::DOUBLE, "
+                          + ", ".join(f"{c}::DOUBLE" for c in SCREENING_FEATURES)
+                          + "] AS features, event_10y AS label FROM screenings")
+
+QUARANTINED_ROWS_SQL = f"""
+SELECT record_id, received_ts,
+       CASE WHEN {_MISSING_ANY} THEN 'missing'
+            WHEN {_INF_ANY} THEN 'non_finite'
+            ELSE 'bad_label' END AS reason
+FROM screenings
+WHERE ({_MISSING_ANY}) OR ({_INF_ANY}) OR event_10y NOT IN (0, 1)"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM screenings),
+x AS (SELECT clinic_id, year(visit_ts) AS visit_year,
+             epoch_us(received_ts) - epoch_us(visit_ts) AS delay FROM d)
+SELECT clinic_id, visit_year, count(*) AS n_rows,
+       count(*) FILTER (WHERE delay > 60::BIGINT * 86400 * 1000000) AS n_late,
+       floor(max(delay) / (86400::BIGINT * 1000000))::BIGINT AS max_delay_days
+FROM x GROUP BY clinic_id, visit_year"""
+
+DEDUPLICATED_SCREENINGS_SQL = """
+WITH lat AS (SELECT *, max(received_ts) OVER (PARTITION BY record_id) AS mx FROM screenings),
+v AS (SELECT record_id, count(DISTINCT s) AS n_versions, count(*) AS n_rows
+      FROM (SELECT record_id, screenings AS s FROM screenings) GROUP BY record_id),
+t AS (SELECT record_id, any_value(received_ts) AS received_ts,
+             count(DISTINCT lat) AS k, any_value(event_10y) AS event_10y, any_value(bmi) AS bmi
+      FROM (SELECT lat.record_id, lat.received_ts, lat.event_10y, lat.bmi,
+                   struct_pack(subject_id, clinic_id, visit_ts, received_ts, age_years, sex_male, education,
+                               smoker, cigs_per_day, on_bp_meds, had_stroke, hypertensive, diabetic,
+                               total_chol, systolic_bp, diastolic_bp, bmi, resting_hr, glucose, event_10y,
+                               source_file, comment) AS lat
+            FROM lat WHERE received_ts = mx) GROUP BY record_id)
+SELECT t.record_id, t.received_ts, v.n_rows, v.n_versions, t.k > 1 AS conflict,
+       CASE WHEN t.k = 1 THEN t.event_10y END AS event_10y,
+       CASE WHEN t.k = 1 THEN t.bmi END AS bmi
+FROM t JOIN v USING (record_id)"""
+
+_CURRENT_SQL = """
+WITH dist AS (SELECT DISTINCT * FROM screenings{where_s}),
+lat AS (SELECT *, max(received_ts) OVER (PARTITION BY record_id) AS mx FROM dist),
+top AS (SELECT *, count(*) OVER (PARTITION BY record_id) AS c FROM lat WHERE received_ts = mx),
+cur AS (SELECT record_id, event_10y FROM top WHERE c = 1),
+rep AS (SELECT record_id, arg_max(struct_pack(e := event_10y), (reported_ts, update_id)).e AS e,
+               max((reported_ts, update_id)) AS k
+        FROM (SELECT DISTINCT * FROM outcome_updates{where_u}) GROUP BY record_id)
+"""
+
+MERGED_OUTCOMES_SQL = _CURRENT_SQL.format(where_s="", where_u="") + """
+SELECT cur.record_id,
+       CASE WHEN rep.record_id IS NOT NULL THEN rep.e ELSE cur.event_10y END AS event_10y,
+       rep.record_id IS NOT NULL AS updated, rep.k[2] AS last_update_id
+FROM cur LEFT JOIN rep USING (record_id)"""
+
+LABELS_AS_OF_SQL = _CURRENT_SQL.format(
+    where_s=" WHERE received_ts <= TIMESTAMP '2022-01-01 00:00:00'",
+    where_u=" WHERE reported_ts <= TIMESTAMP '2022-01-01 00:00:00'") + """
+SELECT cur.record_id,
+       CASE WHEN rep.record_id IS NOT NULL THEN rep.e ELSE cur.event_10y END AS event_10y
+FROM cur LEFT JOIN rep USING (record_id)"""
+
+FEATURE_MAJOR_TRAINING_SQL = PREPARED_SCREENINGS_SQL + """
+SELECT (u.i - 1)::INTEGER AS feature_id, row_id, u.v AS value
+FROM (SELECT row_id, unnest(list_concat(features, [label::DOUBLE])) AS v,
+             unnest(range(1, 18)) AS i FROM prepared WHERE split = 'train') u"""
