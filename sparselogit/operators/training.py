@@ -43,6 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparselogit.session import ship_package
 
 # Candidate steps of the line search: 0.01, then 0.05, 0.10, ..., 1.00.
 STEP_GRID = [0.01] + [round(0.05 * i, 2) for i in range(1, 21)]
@@ -136,6 +137,7 @@ def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
     computed in full; a one-sweep block direction reads only its blocks.
     """
     d = layout.d
+    ship_package(rows.sparkSession)
     _check_model_table(len(betas), layout, 1)
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
     iu = np.triu_indices(d)
@@ -303,6 +305,7 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
                  alphas: dict[int, list[float]]) -> dict[int, list[float]]:
     """sum_i softplus(-y_i (m_i + a t_i)) for each model's list of steps a, where
     m = x.beta and t = x.delta: one pass, partial sums per task."""
+    ship_package(rows.sparkSession)
     _check_model_table(len(models), layout, 2)
     vecs = {int(k): (np.asarray(b, float), np.asarray(dl, float)) for k, (b, dl) in models.items()}
     steps = {int(k): np.asarray(a, float) for k, a in alphas.items()}
@@ -439,6 +442,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
     an interruption would.
     """
     t_start = time.perf_counter()
+    ship_package(rows.sparkSession)
     cols = ["model_key", "label"] + layout.columns
     data = rows.select(*[F.col(c) for c in cols]).withColumn(
         "model_key", F.col("model_key").cast("long"))
