@@ -317,21 +317,38 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact area under the ROC curve of model 1's margins on the test part.
+    """Exact area under the ROC curve of model 1's margins on the test part."""
+    return exact_auc(spark, scored_test(spark, data_dir), "margin")
 
-    Rows are grouped by distinct score; a window over the grouped scores in
-    ascending order gives the negatives below each score, so tied scores
-    count one half.  Only the distinct-score table is sorted.
+
+def exact_auc(spark: SparkSession, scored: DataFrame, score: str, parts: int | None = None) -> DataFrame:
+    """Exact ROC area: share of (positive, negative) pairs ordered correctly,
+    ties counting one half.
+
+    Rows are first reduced to one row per distinct score.  Those are range
+    partitioned by score (equal scores share a partition), each partition
+    takes a running sum of negatives, and a per-partition offset (one number
+    per partition) makes the sums global.  No step sorts all scores in one
+    task.
     """
-    s = scored_test(spark, data_dir)
-    per = s.groupBy("margin").agg(
+    per = scored.groupBy(score).agg(
         F.sum((F.col("label") == 1).cast("long")).alias("pos"),
         F.sum((F.col("label") == -1).cast("long")).alias("neg"))
-    w = Window.orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = per.repartitionByRange(n_parts, score).withColumn("pid", F.spark_partition_id())
+    w = Window.partitionBy("pid").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(spark, ranged.withColumn("below", F.coalesce(F.sum("neg").over(w), F.lit(0))),
+                        "auc-ranks")
+    totals = local.groupBy("pid").agg(F.sum("neg").alias("neg"), F.min(score).alias("lo")).collect()
+    offsets, running = [], 0
+    for r in sorted(totals, key=lambda r: r["lo"]):
+        offsets.append((r["pid"], running))
+        running += r["neg"]
+    off = spark.createDataFrame(offsets or [(0, 0)], "pid int, offset long")
+    ranked = local.join(F.broadcast(off), "pid")
     tot = ranked.agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"))
+        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("wins"))
     return tot.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),

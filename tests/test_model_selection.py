@@ -64,3 +64,18 @@ def test_panel_block_counts_reach_one_optimum(spark, small):
     rows = panels.panel_block_sweep(spark, small).collect()
     objs = [r["objective"] for r in rows]
     assert max(objs) - min(objs) <= 1e-3 * min(objs)
+
+
+def test_exact_auc_against_all_pairs(spark):
+    from sparselogit.plans.screening_model import exact_auc
+
+    rng = np.random.default_rng(7)
+    scores = np.round(rng.normal(size=300), 1)
+    labels = np.where(rng.random(300) < 0.4, 1, -1)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(scores, labels)], "margin double, label int")
+    pos, neg = scores[labels == 1], scores[labels == -1]
+    brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    for parts in (1, 3, 8):
+        got = exact_auc(spark, df, "margin", parts).first()
+        assert abs(got["auc"] - brute) < 1e-12
+        assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
