@@ -106,7 +106,7 @@ def _finite_sql(c: str) -> str:
 
 
 # DuckDB statement of the prepared observations, as a WITH clause ending in
-# `prepared`; the reference the Spark preparation is tested against.
+# `prepared`; the Spark preparation is tested against it.
 PREPARED_SCREENINGS_SQL = f"""
 WITH dist AS (SELECT DISTINCT * FROM screenings),
 lat AS (SELECT *, max(received_ts) OVER (PARTITION BY record_id) AS mx FROM dist),
