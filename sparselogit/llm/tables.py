@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
@@ -61,6 +62,35 @@ def slices(batch: pa.RecordBatch, text_column: str, most: int = SLICE_BYTES):
         yield batch.slice(start)
 
 
+def whole_groups(batches, key: str):
+    """Regroup batches sorted by column `key` so that none of them splits a key's rows.
+
+    `key` is a non-null long. A key's rows are held together, so they must be few.
+    """
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        start = int(np.searchsorted(keys, keys[-1]))  # of the last key, which may go on
+        if start or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            if start == 0:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held = []
+            else:
+                yield pa.Table.from_batches([*held, batch.slice(0, start)]).combine_chunks().to_batches()[0]
+                held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def list_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A list column's values in a row and the bounds of its lists among them."""
+    bounds = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False))])
+    return column.flatten().to_numpy(zero_copy_only=False), bounds.astype(np.int64)
+
+
 def partitions_for(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
