@@ -17,7 +17,12 @@ from sparselogit.llm.language_id import held_out
 from sparselogit.llm.tables import keyed_texts, map_arrow, slices, store
 from sparselogit.sources.tables import read_table
 
-STATISTICS = ("size", "capitals", "stops", "symbols", "digits", "spaces", "lines", "word_size", "distinct", "repeats")
+STATISTICS = ("capitals", "stops", "symbols", "digits", "spaces", "lines", "word_size", "distinct", "repeats")
+# Every text is measured together with this much plain prose, so that the shares of a
+# short text, which vary by chance, stay near those of good ones.
+PRIOR_BYTES, PRIOR_WORDS = 120, 20
+# Shares of prose: capitals, stops, symbols, digits, spaces, line ends.
+PROSE_SHARES = np.array([0.02, 0.025, 0.0, 0.0, 0.16, 0.003])
 
 # Kinds of bytes: 0 small letters and parts of non-ASCII characters, 1 capitals, 2 stops,
 # 3 other symbols, 4 digits, 5 spaces, 6 line ends.
@@ -32,7 +37,7 @@ _KIND[10] = 6
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Texts x statistics; an empty or null text has zeros."""
+    """Texts x statistics; an empty or null text counts as plain prose."""
     data, bounds = text_bytes(texts)
     n, sizes = len(texts), np.diff(bounds)
     owner = np.repeat(np.arange(n) * 7, sizes)
@@ -44,11 +49,12 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     same[2:] = np.cumsum(words[1:] == words[:-1])
     # A text's first word has no word before it.
     repeats = same[word_bounds[1:]] - same[np.minimum(word_bounds[:-1] + 1, word_bounds[1:])]
-    some, any_words = np.maximum(sizes, 1), np.maximum(counts, 1)
     inked = sizes - kinds[:, 5] - kinds[:, 6]
+    shares = (kinds[:, 1:] + PRIOR_BYTES * PROSE_SHARES) / (sizes + PRIOR_BYTES)[:, None]
+    measured = counts + PRIOR_WORDS
     return np.column_stack([
-        np.log1p(sizes), *[np.sqrt(kinds[:, k] / some) for k in (1, 2, 3, 4, 5, 6)],
-        np.log1p(inked / any_words), distinct / any_words, np.sqrt(repeats / any_words)])
+        np.sqrt(shares), np.log((inked + 6.0 * PRIOR_WORDS) / measured),
+        (distinct + 0.85 * PRIOR_WORDS) / measured, np.sqrt(repeats / measured)])
 
 
 class QuadraticDiscriminant:
