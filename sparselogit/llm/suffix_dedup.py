@@ -79,20 +79,23 @@ def _names(length: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
-                ids, names = [], []
+                ids, names, own = [], [], []
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     if b - a >= length:
-                        places = run_names(data[a:b], length)[1]
+                        places, counts = np.unique(run_names(data[a:b], length)[1], return_counts=True)
                         names.append(places)
+                        own.append(counts > 1)
                         ids.append(np.full(len(places), doc, np.int64))
                 if ids:
                     yield pa.record_batch({"name": pa.array(np.concatenate(names).view(np.int64)),
-                                           "doc_id": pa.array(np.concatenate(ids))})
+                                           "doc_id": pa.array(np.concatenate(ids)),
+                                           "own": pa.array(np.concatenate(own))})
     return run
 
 
 def _repeated_names(batches):
-    """Rows, sorted by name, whose name the row before or after has too."""
+    """Rows, sorted by name, whose name their own document repeats or the row before
+    or after has too."""
     held, before = None, None
     for batch in batches:
         if not batch.num_rows:
@@ -100,16 +103,17 @@ def _repeated_names(batches):
         batch = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         names = batch.column("name").to_numpy()
         same = np.concatenate([[names[0] == before if before is not None else False], names[1:] == names[:-1]])
-        found = same.copy()
+        found = same | batch.column("own").to_numpy(zero_copy_only=False)
         found[:-1] |= same[1:]
         if len(names) > 1:
             yield batch.slice(0, len(names) - 1).filter(pa.array(found[:-1]))
             before = names[-2]
         held = batch.slice(len(names) - 1)
-    if held is not None and before is not None and held.column("name")[0].as_py() == before:
+    if held is not None and (held.column("own")[0].as_py() or held.column("name")[0].as_py() == before):
         yield held
 
 
+_NAMES = "name long, doc_id long, own boolean"
 _PIECES = "part int, doc_id long, start int, stop int, bytes binary"
 
 
@@ -130,8 +134,11 @@ def _pieces(length: int, parts: int):
                     text = data[bounds[i]:bounds[i + 1]]
                     names = run_names(text, length)[0]
                     wanted = np.sort(repeated[repeated_bounds[i]:repeated_bounds[i + 1]].view(np.uint64))
-                    at = np.minimum(np.searchsorted(wanted, names), len(wanted) - 1)
-                    open_ = np.flatnonzero(wanted[at] == names)
+                    # Neighbouring runs mostly share a name, which is looked up once.
+                    turns = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1])
+                    at = np.minimum(np.searchsorted(wanted, names[turns]), len(wanted) - 1)
+                    common = wanted[at] == names[turns]
+                    open_ = np.flatnonzero(np.repeat(common, np.diff(turns, append=len(names))))
                     known = np.zeros(len(names) + 1, bool)
                     known[open_] = levels.seen(window_hashes(text, length)[open_])
                     for a, b in zip(*(x.tolist() for x in stretches(known))):
@@ -204,8 +211,9 @@ def _dealt(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _spans(texts: DataFrame, length: int) -> DataFrame:
     parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = map_arrow(texts.filter(F.octet_length("text") >= length), _names(length), "name long, doc_id long")
-    common = map_arrow(names.repartition("name").sortWithinPartitions("name"), _repeated_names, "name long, doc_id long")
+    # All three passes read the same exchange of texts, so none of them filters rows by itself.
+    names = map_arrow(texts, _names(length), _NAMES)
+    common = map_arrow(names.repartition("name").sortWithinPartitions("name"), _repeated_names, _NAMES)
     wanted = common.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     open_texts = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id").select("doc_id", "text", "names")
     pieces = map_arrow(open_texts, _pieces(length, parts), _PIECES)
