@@ -30,9 +30,10 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 # Words whose encoding a task keeps between slices.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 # Larger slices have more words that share prefixes.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
+DECODED_ROWS = 1000
 
 
 def _fields(data: bytes):
@@ -253,13 +254,15 @@ def _decoder(data: bytes, ids_col: str):
         spelled = [b"" if k == CONTROL else " ⁇ ".encode() if k == UNKNOWN else bytes([int(p[3:5], 16)])
                    if k == BYTE else p.replace(MARK, " ").encode() for p, k in zip(model.pieces, model.kinds)]
         for batch in batches:
-            column = batch.column(ids_col)
-            flat, bounds = list_rows(column)
-            texts = []
-            for a, b, null in zip(bounds[:-1].tolist(), bounds[1:].tolist(), column.is_null().to_pylist()):
-                text = b"".join([spelled[i] for i in flat[a:b].tolist()]).decode(errors="replace")
-                texts.append(None if null else text[1:] if model.dummy_prefix and text[:1] == " " else text)
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                column = part.column(ids_col)
+                flat, bounds = list_rows(column)
+                texts = []
+                for a, b, null in zip(bounds[:-1].tolist(), bounds[1:].tolist(), column.is_null().to_pylist()):
+                    text = b"".join([spelled[i] for i in flat[a:b].tolist()]).decode(errors="replace")
+                    texts.append(None if null else text[1:] if model.dummy_prefix and text[:1] == " " else text)
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
     return run
 
 
@@ -300,4 +303,4 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
     """Every document's piece ids and the text decoded from them: doc_id, token_ids, decoded."""
     path = model_path or default_model()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, path), path).select("doc_id", "token_ids", "decoded")
+    return decode_pieces(encode_pieces(docs, path).select("doc_id", "token_ids"), path)
