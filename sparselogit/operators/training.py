@@ -52,8 +52,6 @@ BACKTRACK_FACTOR = 0.5
 MAX_BACKTRACKS = 30
 # Coefficients with an absolute value above this count as selected.
 SELECTED_EPS = 1e-6
-# Upper bound on model-table cells shipped to every task in a broadcast join.
-MAX_BROADCAST_CELLS = 5_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -109,12 +107,6 @@ def _by_model(batch):
     return keys, y
 
 
-def _check_model_table(n_models: int, layout: Layout, per_model: int) -> None:
-    cells = n_models * layout.d * per_model
-    if cells > MAX_BROADCAST_CELLS:
-        raise ValueError(f"model table of {cells} cells exceeds the bound shipped to tasks")
-
-
 # ---------------------------------------------------------------------------
 # Pass 1: loss, gradient and curvature
 # ---------------------------------------------------------------------------
@@ -138,7 +130,6 @@ def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
     """
     d = layout.d
     ship_package(rows.sparkSession)
-    _check_model_table(len(betas), layout, 1)
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
     iu = np.triu_indices(d)
     n_stats = 2 + d + len(iu[0])
@@ -306,7 +297,6 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
     """sum_i softplus(-y_i (m_i + a t_i)) for each model's list of steps a, where
     m = x.beta and t = x.delta: one pass, partial sums per task."""
     ship_package(rows.sparkSession)
-    _check_model_table(len(models), layout, 2)
     vecs = {int(k): (np.asarray(b, float), np.asarray(dl, float)) for k, (b, dl) in models.items()}
     steps = {int(k): np.asarray(a, float) for k, a in alphas.items()}
 

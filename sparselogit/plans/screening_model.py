@@ -231,7 +231,7 @@ def accuracy_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("prediction") == F.col("label")).cast("int")).cast("bigint").alias("n_correct"))
     clinics = read_table(spark, data_dir, "clinics").select("clinic_id", "clinic_name")
-    return per.join(F.broadcast(clinics), "clinic_id", "left").select(
+    return per.join(clinics, "clinic_id", "left").select(
         "clinic_id", "clinic_name", F.col("n").cast("bigint"), "n_correct",
         (F.col("n_correct") / F.col("n")).alias("accuracy"))
 
@@ -348,12 +348,12 @@ def exact_auc(spark: SparkSession, scored: DataFrame, score: str, parts: int | N
     ranked = local.join(F.broadcast(off), "pid")
     tot = ranked.agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("wins"))
+        F.sum(F.col("pos").cast("double") * (F.col("offset") + F.col("below") + F.col("neg") / 2.0)).alias("wins"))
     return tot.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+               F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 # Score bins for the one-pass AUC estimate.
@@ -375,12 +375,12 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, bins: int = AUC_BINS) ->
     w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     tot = ranked.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-                     F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"))
+                     F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"))
     return tot.select(
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+               F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,8 @@ def drop_missing_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_intercept_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with a leading constant column of ones."""
-    df = _screenings(spark, data_dir).select("record_id", "received_ts", "age_years")
-    return P.add_intercept(df)
+    # All columns take part in the check that the new name is free.
+    return P.add_intercept(_screenings(spark, data_dir)).select("constant", "record_id", "received_ts", "age_years")
 
 
 def encode_labels_screenings(spark: SparkSession, data_dir: str) -> DataFrame:

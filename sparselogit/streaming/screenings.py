@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,11 +29,11 @@ MICROS_PER_DAY = 86_400 * 1_000_000
 
 def stream_table(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet files in `folder` (only `<name>.parquet` when
-    a table name is given), with the table's declared schema."""
+    """A file stream over the Parquet files in `folder`, or over its table `name`,
+    which may be one file or a folder of part files, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name or "screenings"])
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        folder = f"{folder.rstrip('/')}/{name}.parquet*"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -208,20 +208,14 @@ def weekly_accuracy(spark: SparkSession, deliveries: DataFrame, beta: list[float
     A row counts once per record: at its first delivery time (identical rows
     once), if every feature is finite and the label is 0/1.  Rows delivered
     more than `late_days` after the end of their visit week are dropped from
-    n and counted in n_late.  Records already seen are kept in a per-batch
-    log, so a record's later deliveries never count.
+    n and counted in n_late.  Each batch logs its records' first deliveries as
+    a few narrow columns; the first of all is found when the log is summed up,
+    so neither the batches nor the order of the files matter.
     """
-    seen, weekly = ChangeLog(f"{base}/seen"), ChangeLog(f"{base}/weekly")
+    firsts = ChangeLog(f"{base}/firsts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates()
-        first = rows.withColumn("_t", F.min("received_ts").over(Window.partitionBy("record_id"))) \
-            .filter(F.col("received_ts") == F.col("_t")).drop("_t")
-        earlier = seen.changes(spark, "record_id bigint", before=batch_id).select("record_id")
-        fresh = first.join(earlier, "record_id", "left_anti")
-        seen.write(fresh.select("record_id").distinct(), batch_id)
-        ok = all_finite(SCREENING_FEATURES) & F.col(LABEL).isin(0, 1)
-        counted = fresh.filter(ok)
+        ok = F.coalesce(all_finite(SCREENING_FEATURES) & F.col(LABEL).isin(0, 1), F.lit(False))
         margin = F.lit(float(beta[0]))
         for c, b in zip(SCREENING_FEATURES, beta[1:]):
             if b != 0.0:
@@ -229,19 +223,26 @@ def weekly_accuracy(spark: SparkSession, deliveries: DataFrame, beta: list[float
         pred = F.when(sigmoid(margin) > 0.5, F.lit(1)).otherwise(F.lit(-1))
         w = week_window("visit_ts")
         late = (F.unix_micros("received_ts") - F.unix_micros(w.end)) > F.lit(late_days * MICROS_PER_DAY)
-        per = counted.select(F.to_date(w.start).alias("week_start"), late.alias("late"),
-                             (pred == (F.col(LABEL) * 2 - 1)).alias("hit"))
-        agg = per.groupBy("week_start").agg(
-            F.sum((~F.col("late")).cast("long")).alias("n"),
-            F.sum((~F.col("late") & F.col("hit")).cast("long")).alias("n_correct"),
-            F.sum(F.col("late").cast("long")).alias("n_late"))
-        weekly.write(agg, batch_id)
+        # Two hashes of the whole row tell different rows of one record apart.
+        firsts.write(_first_rows(batch.select(
+            "record_id", "received_ts", F.xxhash64(*batch.columns).alias("row_a"),
+            F.xxhash64(F.lit(1), *batch.columns).alias("row_b"), ok.alias("ok"),
+            F.to_date(w.start).alias("week_start"), late.alias("late"),
+            (pred == (F.col(LABEL) * 2 - 1)).alias("hit"))), batch_id)
 
     run_to_end(deliveries, sink, f"{base}/checkpoint", output_mode="append")
-    parts = weekly.changes(spark, "week_start date, n bigint, n_correct bigint, n_late bigint")
-    return parts.groupBy("week_start").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("n_correct").cast("bigint").alias("n_correct"),
-        F.sum("n_late").cast("bigint").alias("n_late"))
+    logged = firsts.changes(spark, "record_id bigint, received_ts timestamp, row_a bigint, row_b bigint, "
+                                   "ok boolean, week_start date, late boolean, hit boolean")
+    return _first_rows(logged.drop("_batch")).filter("ok").groupBy("week_start").agg(
+        F.count_if(~F.col("late")).cast("bigint").alias("n"),
+        F.count_if(~F.col("late") & F.col("hit")).cast("bigint").alias("n_correct"),
+        F.count_if("late").cast("bigint").alias("n_late"))
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each record that were delivered first."""
+    first = rows.groupBy("record_id").agg(F.min("received_ts").alias("received_ts"))
+    return rows.join(first, ["record_id", "received_ts"]).dropDuplicates(["record_id", "row_a", "row_b"])
 
 
 def stream_weekly_accuracy(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
