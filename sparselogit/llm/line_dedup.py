@@ -35,6 +35,9 @@ def patience_blocks(earlier: list, later: list) -> list[tuple[int, int, int]]:
         for j in range(b0, b1):
             seen[later[j]] = -1 if later[j] in seen else j
         matches = [(once[x], j) for x, j in seen.items() if j >= 0 and once.get(x, -1) >= 0]
+        if not matches:  # only lines that repeat are left: match where each is first
+            first = {x: i for i, x in reversed(list(enumerate(earlier[a0:a1], a0)))}
+            matches = sorted(((first[x], later.index(x, b0)) for x in seen if x in first), key=lambda x: x[1])
         # Patience sorting: `tops` has the smallest end of a run of each length.
         tops, ends, previous = [], [], {}
         for i, j in matches:
@@ -66,13 +69,24 @@ def patience_blocks(earlier: list, later: list) -> list[tuple[int, int, int]]:
     return sorted(blocks, key=lambda x: x[1])
 
 
+def common_blocks(earlier: list, later: list) -> list[tuple[int, int]]:
+    """(start, length) of the later document's blocks that the earlier one has too,
+    moved ones included: what one alignment leaves over is aligned again."""
+    later, blocks = list(later), []
+    while found := patience_blocks(earlier, later):
+        for _, j, n in found:
+            blocks.append((j, n))
+            later[j:j + n] = [None] * n
+    return blocks
+
+
 def _aligned(least_words: int):
     def run(batches):
         for batch in batches:
             ids, lines = [], []
             for doc, earlier, later, words in zip(*(batch.column(c).to_pylist() for c in (
                     "doc_id", "other_lines", "lines", "words"))):
-                for _, j, n in patience_blocks(earlier, later):
+                for j, n in common_blocks(earlier, later):
                     if sum(words[j:j + n]) >= least_words:
                         ids.extend([doc] * n)
                         lines.extend(range(j, j + n))

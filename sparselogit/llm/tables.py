@@ -86,9 +86,11 @@ def whole_groups(batches, key: str):
 
 
 def list_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A list column's values in a row and the bounds of its lists among them."""
-    bounds = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False))])
-    return column.flatten().to_numpy(zero_copy_only=False), bounds.astype(np.int64)
+    """A list column's values in a row and the bounds of its lists among them.
+    A null list counts as empty."""
+    sizes = pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False), bounds
 
 
 def partitions_for(df: DataFrame) -> int:
