@@ -8,8 +8,8 @@ The loss is a sum and the intercept is penalised like every other coefficient.
 
 Each iteration makes one pass over the rows to aggregate the loss, the
 gradient g_j = sum_i x_ij r_i (r_i = (y_i + 1)/2 - p_i) and the curvature
-H_jk = sum_i w_i x_ij x_ik (w_i = p_i (1 - p_i)); only these model-sized sums
-reach the Spark driver.  The driver turns them into a direction:
+H_jk = sum_i w_i x_ij x_ik (w_i = p_i (1 - p_i)).  One task per model turns
+these sums into a direction, and only vectors of length d reach the Spark driver:
 
 * ``sweeps=1`` -- one soft-thresholded coordinate sweep per feature block
   (block = feature_id mod n_blocks, ascending within a block, blocks
@@ -24,9 +24,10 @@ one is halved until the Armijo rule holds (a third pass only when halving is
 needed).  Training stops when the relative objective change is below ``tol``
 or after ``max_iter`` iterations.
 
-Several models can be trained at once: rows carry a ``model_key`` and every
-pass groups by it, so a path of penalties, cross-validation folds or one model
-per clinic costs the same number of passes as one model.
+Several models can be trained at once: a row names the model it trains in
+``model_key``, or several of them in the array ``model_keys``.  A path of
+penalties, cross-validation folds or one model per clinic then cost the passes
+of one model, and each row is stored once.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ from __future__ import annotations
 import json
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselogit.session import ship_package
@@ -101,14 +103,77 @@ def _sigmoid_np(m: np.ndarray) -> np.ndarray:
     return np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
 
 
-def _by_model(batch):
-    keys = batch.column(batch.schema.get_field_index("model_key")).to_numpy(zero_copy_only=False)
-    y = batch.column(batch.schema.get_field_index("label")).to_numpy(zero_copy_only=False).astype(float)
-    return keys, y
+def _row_models(rows: DataFrame) -> Column:
+    """The models a row trains: column ``model_keys``, or the single ``model_key``."""
+    if "model_keys" in rows.columns:
+        return F.col("model_keys").cast("array<long>")
+    return F.array(F.col("model_key").cast("long"))
+
+
+def _rows_by_model(batch) -> list[tuple[int, np.ndarray]]:
+    """(model, row numbers) for every model that rows of an Arrow batch train."""
+    keys = batch.column(batch.schema.get_field_index("model_keys"))
+    flat = keys.flatten().to_numpy(zero_copy_only=False)
+    if flat.size == 0:
+        return []
+    row_numbers = np.repeat(np.arange(batch.num_rows), keys.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    order = np.argsort(flat, kind="stable")
+    models, starts = np.unique(flat[order], return_index=True)
+    return list(zip(models.tolist(), np.split(row_numbers[order], starts[1:])))
 
 
 # ---------------------------------------------------------------------------
-# Pass 1: loss, gradient and curvature
+# Sums over rows, per model
+# ---------------------------------------------------------------------------
+
+# A task hands its partial sums on when it holds this many numbers, so its
+# memory does not grow with the number of models.
+BUFFERED_SUMS = 4_000_000
+
+
+def _sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
+                  statistics: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(model_key, sid, v): the vector ``statistics(model, X, y)`` summed over each
+    model's rows, one output row per vector element.  Tasks sum their own rows
+    with NumPy; only those partial sums are shuffled."""
+    ship_package(rows.sparkSession)
+    wanted = frozenset(models)
+
+    def emit(acc):
+        for k, vec in acc.items():
+            yield pa.RecordBatch.from_pydict({
+                "model_key": pa.array(np.full(len(vec), k, dtype=np.int64)),
+                "sid": pa.array(np.arange(len(vec), dtype=np.int64)),
+                "v": pa.array(vec)})
+
+    def kernel(batches):
+        acc: dict[int, np.ndarray] = {}
+        held = 0
+        for batch in batches:
+            groups = [(k, at) for k, at in _rows_by_model(batch) if k in wanted]
+            if not groups:
+                continue
+            X = _dense_block(batch, layout)
+            y = batch.column(batch.schema.get_field_index("label")).to_numpy(zero_copy_only=False).astype(float)
+            for k, at in groups:
+                vec = statistics(k, X[at], y[at])
+                if k in acc:
+                    acc[k] += vec
+                else:
+                    acc[k] = vec
+                    held += len(vec)
+                if held > BUFFERED_SUMS:
+                    yield from emit(acc)
+                    acc, held = {}, 0
+        yield from emit(acc)
+
+    sub = rows.select(_row_models(rows).alias("model_keys"), "label", *layout.columns)
+    return (sub.mapInArrow(kernel, "model_key long, sid long, v double")
+            .groupBy("model_key", "sid").agg(F.sum("v").alias("v")))
+
+
+# ---------------------------------------------------------------------------
+# Pass 1: loss, gradient, curvature and the direction they give
 # ---------------------------------------------------------------------------
 
 @dataclass
@@ -119,75 +184,76 @@ class Stats:
     H: np.ndarray
 
 
-def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
-                  n_blocks: int = 1, full: bool = True) -> dict[int, Stats]:
-    """Loss, gradient g and curvature H at each model's beta: one pass.
+@dataclass
+class Direction:
+    n: int
+    loss: float
+    g: np.ndarray
+    delta: np.ndarray
+    settled: bool
 
-    Every task reduces its Arrow batches with vectorised NumPy to one partial
-    sum per model (1 + d + d(d+1)/2 numbers); Spark shuffles only those
-    partials and adds them by (model, statistic).  The curvature is always
-    computed in full; a one-sweep block direction reads only its blocks.
-    """
-    d = layout.d
-    ship_package(rows.sparkSession)
+
+def _statistics_sums(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray]) -> DataFrame:
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
-    iu = np.triu_indices(d)
-    n_stats = 2 + d + len(iu[0])
+    upper = np.triu_indices(layout.d)
 
-    def kernel(batches):
-        acc: dict[int, np.ndarray] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys, y = _by_model(batch)
-            X = _dense_block(batch, layout)
-            for k in np.unique(keys):
-                b = coef.get(int(k))
-                if b is None:
-                    continue
-                sel = keys == k
-                Xk, yk = X[sel], y[sel]
-                m = Xk @ b
-                p = _sigmoid_np(m)
-                r = (yk + 1.0) / 2.0 - p
-                w = p * (1.0 - p)
-                H = (Xk * w[:, None]).T @ Xk
-                vec = np.concatenate(([float(len(yk)), _softplus_np(-yk * m).sum()], Xk.T @ r, H[iu]))
-                if int(k) in acc:
-                    acc[int(k)] += vec
-                else:
-                    acc[int(k)] = vec
-        for k, vec in acc.items():
-            yield pa.RecordBatch.from_pydict({
-                "model_key": pa.array(np.full(n_stats, k, dtype=np.int64)),
-                "sid": pa.array(np.arange(n_stats, dtype=np.int64)),
-                "v": pa.array(vec)})
+    def statistics(k, X, y):
+        m = X @ coef[k]
+        p = _sigmoid_np(m)
+        H = (X * (p * (1.0 - p))[:, None]).T @ X
+        return np.concatenate(([float(len(y)), _softplus_np(-y * m).sum()], X.T @ ((y + 1.0) / 2.0 - p), H[upper]))
 
-    sub = rows.select("model_key", "label", *layout.columns)
-    if len(coef) == 1:
-        sub = sub.filter(F.col("model_key") == F.lit(next(iter(coef))))
-    partial = sub.mapInArrow(kernel, "model_key long, sid long, v double")
-    out: dict[int, Stats] = {}
-    for r in partial.groupBy("model_key", "sid").agg(F.sum("v").alias("v")).collect():
-        st = out.setdefault(r["model_key"], Stats(0, 0.0, np.zeros(d), np.zeros((d, d))))
-        sid, v = r["sid"], r["v"]
-        if sid == 0:
-            st.n = int(round(v))
-        elif sid == 1:
-            st.loss = v
-        elif sid < 2 + d:
-            st.g[sid - 2] = v
-        else:
-            q = sid - 2 - d
-            j, k = iu[0][q], iu[1][q]
-            st.H[j, k] = st.H[k, j] = v
-    for k in betas:
-        out.setdefault(k, Stats(0, 0.0, np.zeros(d), np.zeros((d, d))))
+    return _sum_by_model(rows, layout, coef, statistics)
+
+
+def _unpack_stats(sid: np.ndarray, v: np.ndarray, d: int) -> Stats:
+    """One model's statistics from its summed (sid, v) pairs; absent sums are 0."""
+    flat = np.zeros(2 + d + d * (d + 1) // 2)
+    flat[sid] = v
+    H = np.zeros((d, d))
+    H[np.triu_indices(d)] = flat[2 + d:]
+    return Stats(int(round(flat[0])), float(flat[1]), flat[2:2 + d].copy(), H + np.triu(H, 1).T)
+
+
+def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray]) -> dict[int, Stats]:
+    """Loss, gradient g and curvature H at the given beta of a few models, in one
+    pass.  The curvature comes to the Spark driver; training itself uses
+    ``find_directions``, which leaves it in the tasks."""
+    sums = _statistics_sums(rows, layout, betas).toPandas()
+    parts = {int(k): s for k, s in sums.groupby("model_key")}
+    none = np.zeros(0, dtype=int)
+    return {k: _unpack_stats(parts[k]["sid"].to_numpy(), parts[k]["v"].to_numpy(), layout.d) if k in parts
+            else _unpack_stats(none, none, layout.d) for k in betas}
+
+
+def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray], lam: dict[int, float],
+                    n_blocks: int = 1, sweeps: int | None = None) -> dict[int, Direction]:
+    """Each model's loss, gradient and descent direction at its beta.
+
+    One pass sums the statistics; each model's direction is then solved in a
+    task of its own, so many models are solved side by side and only vectors
+    of length d per model reach the Spark driver."""
+    d = layout.d
+    coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
+    penalty = {int(k): float(lam[k]) for k in betas}
+
+    def solve(part: pd.DataFrame) -> pd.DataFrame:
+        k = int(part["model_key"].iloc[0])
+        st = _unpack_stats(part["sid"].to_numpy(), part["v"].to_numpy(), d)
+        delta, settled = solve_direction(st.g, st.H, coef[k], penalty[k], n_blocks, sweeps)
+        return pd.DataFrame({"model_key": [k], "n": [st.n], "loss": [st.loss], "g": [st.g], "delta": [delta],
+                             "settled": [settled]})
+
+    solved = _statistics_sums(rows, layout, coef).groupBy("model_key").applyInPandas(
+        solve, "model_key long, n long, loss double, g array<double>, delta array<double>, settled boolean")
+    out = {k: Direction(0, 0.0, np.zeros(d), np.zeros(d), True) for k in coef}
+    for r in solved.collect():
+        out[r["model_key"]] = Direction(r["n"], r["loss"], np.array(r["g"]), np.array(r["delta"]), r["settled"])
     return out
 
 
 # ---------------------------------------------------------------------------
-# Direction (driver side, model-sized)
+# Direction of one model
 # ---------------------------------------------------------------------------
 
 def _soft(u: float, lam: float) -> float:
@@ -195,14 +261,23 @@ def _soft(u: float, lam: float) -> float:
 
 
 def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
+                    n_blocks: int = 1, sweeps: int | None = 1) -> np.ndarray:
+    """The direction of ``solve_direction`` alone."""
+    return solve_direction(g, H, beta, lam, n_blocks, sweeps)[0]
+
+
+def solve_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
                     n_blocks: int = 1, sweeps: int | None = 1,
-                    inner_tol: float = 1e-12, max_sweeps: int = 5000) -> np.ndarray:
-    """Soft-thresholded coordinate direction for the penalised quadratic model.
+                    inner_tol: float = 1e-12, max_sweeps: int = 5000) -> tuple[np.ndarray, bool]:
+    """Soft-thresholded coordinate direction for the penalised quadratic model,
+    and whether the sweeps settled.
 
     First sweep: u_j = g_j + beta_j H_jj - sum H_jk delta_k over earlier k of the
     same block (block = j mod n_blocks), delta_j = S(u_j, lam)/H_jj - beta_j, and
     delta_j = 0 when H_jj = 0.  With ``sweeps=None`` further sweeps over the
-    full curvature run until the direction stops changing.
+    full curvature run until the direction stops changing.  A direction that
+    has not settled after ``max_sweeps`` still lowers the objective, but the
+    iteration that uses it does not count as converged.
     """
     d = len(beta)
     delta = np.zeros(d)
@@ -210,13 +285,11 @@ def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
     for j in range(d):
         if diag[j] <= 0:
             continue
-        acc = 0.0
-        for k in range(j % n_blocks, j, n_blocks):
-            acc += H[j, k] * delta[k]
-        u = g[j] + beta[j] * diag[j] - acc
+        block = slice(j % n_blocks, j, n_blocks)
+        u = g[j] + beta[j] * diag[j] - H[j, block] @ delta[block]
         delta[j] = _soft(u, lam) / diag[j] - beta[j]
     if sweeps == 1:
-        return delta + 0.0
+        return delta + 0.0, True
     limit = max_sweeps if sweeps is None else sweeps - 1
     hd = H @ delta
     scale = max(1.0, float(np.max(np.abs(beta))) if d else 1.0)
@@ -262,13 +335,14 @@ def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
         return True
 
     done = 0
-    rounds = 0
+    settled = sweeps is not None
     while done < limit:
         # Full sweep, then sweeps over the non-zero coordinates until they settle;
         # every few rounds try to finish exactly on the current non-zero set.
         change = sweep(everything)
         done += 1
         if change <= inner_tol * scale:
+            settled = True
             break
         active = [j for j in everything if beta[j] + delta[j] != 0.0]
         inner = 0
@@ -277,10 +351,10 @@ def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
             inner += 1
             if sweep(active) <= inner_tol * scale:
                 break
-        rounds += 1
         if polish():
+            settled = True
             break
-    return delta + 0.0
+    return delta + 0.0, settled
 
 
 def expected_decrease(g: np.ndarray, beta: np.ndarray, delta: np.ndarray, lam: float) -> float:
@@ -296,40 +370,15 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
                  alphas: dict[int, list[float]]) -> dict[int, list[float]]:
     """sum_i softplus(-y_i (m_i + a t_i)) for each model's list of steps a, where
     m = x.beta and t = x.delta: one pass, partial sums per task."""
-    ship_package(rows.sparkSession)
     vecs = {int(k): (np.asarray(b, float), np.asarray(dl, float)) for k, (b, dl) in models.items()}
     steps = {int(k): np.asarray(a, float) for k, a in alphas.items()}
 
-    def kernel(batches):
-        acc: dict[int, np.ndarray] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys, y = _by_model(batch)
-            X = _dense_block(batch, layout)
-            for k in np.unique(keys):
-                k = int(k)
-                if k not in vecs:
-                    continue
-                sel = keys == k
-                Xk, yk = X[sel], y[sel]
-                m = Xk @ vecs[k][0]
-                t = Xk @ vecs[k][1]
-                a = steps[k]
-                vals = _softplus_np(-yk[:, None] * (m[:, None] + t[:, None] * a[None, :])).sum(axis=0)
-                acc[k] = acc[k] + vals if k in acc else vals
-        for k, vals in acc.items():
-            yield pa.RecordBatch.from_pydict({
-                "model_key": pa.array(np.full(len(vals), k, dtype=np.int64)),
-                "sid": pa.array(np.arange(len(vals), dtype=np.int64)),
-                "v": pa.array(vals)})
-
-    sub = rows.select("model_key", "label", *layout.columns)
-    if len(vecs) == 1:
-        sub = sub.filter(F.col("model_key") == F.lit(next(iter(vecs))))
-    partial = sub.mapInArrow(kernel, "model_key long, sid long, v double")
+    def statistics(k, X, y):
+        m, t = X @ vecs[k][0], X @ vecs[k][1]
+        return _softplus_np(-y[:, None] * (m[:, None] + t[:, None] * steps[k][None, :])).sum(axis=0)
+
     out: dict[int, list[float]] = {k: [0.0] * len(a) for k, a in alphas.items()}
-    for r in partial.groupBy("model_key", "sid").agg(F.sum("v").alias("v")).collect():
+    for r in _sum_by_model(rows, layout, vecs, statistics).collect():
         out[r["model_key"]][r["sid"]] = float(r["v"])
     return out
 
@@ -423,24 +472,21 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
              sweeps: int | None = None, start: dict[int, np.ndarray] | None = None,
              state: "FitState | None" = None, stop_after: int | None = None,
              check_labels: bool = True) -> dict[int, FitResult]:
-    """Train one model per distinct ``model_key`` of ``rows`` in lock-step.
+    """Train one model per distinct model of ``rows`` in lock-step.
 
-    ``rows`` holds model_key (bigint), label (+1/-1) and the feature columns of
-    ``layout``.  It is persisted for the duration of the fit.  With ``state``
+    ``rows`` holds model_key (bigint) or model_keys (array of bigint), label
+    (+1/-1) and the feature columns of ``layout``.  It is persisted for the duration of the fit.  With ``state``
     every completed iteration is saved, and a later call resumes from the last
     complete save; ``stop_after`` ends the run after that many iterations, as
     an interruption would.
     """
     t_start = time.perf_counter()
-    ship_package(rows.sparkSession)
-    cols = ["model_key", "label"] + layout.columns
-    data = rows.select(*[F.col(c) for c in cols]).withColumn(
-        "model_key", F.col("model_key").cast("long"))
+    data = rows.select(_row_models(rows).alias("model_keys"), "label", *layout.columns)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if check_labels:
             _check_labels(data)
-        keys = [r["model_key"] for r in data.select("model_key").distinct().collect()]
+        keys = [r["k"] for r in data.select(F.explode("model_keys").alias("k")).distinct().collect()]
         if start is None and not keys:
             return {}
         lams = lam if isinstance(lam, dict) else {k: float(lam) for k in keys}
@@ -468,16 +514,15 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
             active = [k for k in keys if not done[k] and it[k] < max_iter]
             if not active or (stop_after is not None and completed_now >= stop_after):
                 break
-            stats = compute_stats(data, layout, {k: beta[k] for k in active}, n_blocks)
+            found = find_directions(data, layout, {k: beta[k] for k in active}, lams, n_blocks, sweeps)
             models, f0, grads = {}, {}, {}
             for k in active:
-                st = stats[k]
+                st = found[k]
                 n_rows[k] = st.n
                 f0[k] = objective_value(st.loss, beta[k], lams[k])
                 if not traces[k]:
                     traces[k].append(FitTrace(0, None, f0[k], int(np.sum(np.abs(beta[k]) > SELECTED_EPS))))
-                dl = block_direction(st.g, st.H, beta[k], lams[k], n_blocks, sweeps)
-                models[k] = (beta[k], dl)
+                models[k] = (beta[k], st.delta)
                 grads[k] = st.g
             steps = line_search_many(data, layout, lams, models, f0, grads)
             for k in active:
@@ -496,7 +541,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                                           int(np.sum(np.abs(beta[k]) > SELECTED_EPS))))
                 if f0[k] == 0 or abs(s.objective / f0[k] - 1.0) < tol:
                     done[k] = True
-                    conv[k] = True
+                    conv[k] = found[k].settled
             completed_now += 1
             if state is not None:
                 state.save({k: {"beta": beta[k], "iteration": it[k], "done": done[k],
@@ -504,10 +549,10 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                                 "trace": [t.__dict__ for t in traces[k]]} for k in keys})
         missing = [k for k in keys if k not in fval]
         if missing:
-            st = compute_stats(data, layout, {k: beta[k] for k in missing})
+            at = find_directions(data, layout, {k: beta[k] for k in missing}, lams, sweeps=1)
             for k in missing:
-                fval[k] = objective_value(st[k].loss, beta[k], lams[k])
-                n_rows[k] = st[k].n
+                fval[k] = objective_value(at[k].loss, beta[k], lams[k])
+                n_rows[k] = at[k].n
         elapsed = time.perf_counter() - t_start
         return {k: FitResult(beta[k] + 0.0, fval[k], it[k], conv[k], n_rows.get(k, 0),
                              elapsed, traces[k]) for k in keys}
