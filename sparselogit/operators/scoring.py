@@ -36,13 +36,23 @@ def predict_proba(obs: DataFrame, beta: Sequence[float]) -> DataFrame:
     return with_margin(obs, beta).withColumn("probability", sigmoid(F.col("margin")))
 
 
+def with_prediction(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Adds probability and prediction to rows that have their margin."""
+    return with_class(scored.withColumn("probability", sigmoid(F.col("margin"))), threshold)
+
+
 def predict_label(obs: DataFrame, beta: Sequence[float], threshold: float = 0.5) -> DataFrame:
-    """Adds margin, probability and prediction = +1 if probability > 0.5 else -1.
+    """Adds margin, probability and prediction."""
+    return with_class(predict_proba(obs, beta), threshold)
+
+
+def with_class(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Adds prediction = +1 if probability > threshold else -1.
 
     The probability is compared, not the margin: a tiny positive margin can
     round to probability 0.5, which predicts -1.
     """
-    return predict_proba(obs, beta).withColumn(
+    return scored.withColumn(
         "prediction",
         F.when(F.col("probability") > threshold, F.lit(1))
         .when(F.col("probability").isNotNull(), F.lit(-1)).cast("int"))

@@ -227,7 +227,7 @@ def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray])
 
 
 def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray], lam: dict[int, float],
-                    n_blocks: int = 1, sweeps: int | None = None) -> dict[int, Direction]:
+                    n_blocks: int | dict[int, int] = 1, sweeps: int | None = None) -> dict[int, Direction]:
     """Each model's loss, gradient and descent direction at its beta.
 
     One pass sums the statistics; each model's direction is then solved in a
@@ -236,11 +236,12 @@ def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray
     d = layout.d
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
     penalty = {int(k): float(lam[k]) for k in betas}
+    blocks = _per_model(n_blocks, coef)
 
     def solve(part: pd.DataFrame) -> pd.DataFrame:
         k = int(part["model_key"].iloc[0])
         st = _unpack_stats(part["sid"].to_numpy(), part["v"].to_numpy(), d)
-        delta, settled = solve_direction(st.g, st.H, coef[k], penalty[k], n_blocks, sweeps)
+        delta, settled = solve_direction(st.g, st.H, coef[k], penalty[k], blocks[k], sweeps)
         return pd.DataFrame({"model_key": [k], "n": [st.n], "loss": [st.loss], "g": [st.g], "delta": [delta],
                              "settled": [settled]})
 
@@ -467,8 +468,13 @@ def _check_labels(rows: DataFrame) -> None:
         raise ValueError(f"labels must be -1 or +1, found {bad[0]['label']!r}")
 
 
+def _per_model(value, keys: Collection[int]) -> dict:
+    """A setting given once for all models, or as a dictionary by model."""
+    return value if isinstance(value, dict) else {k: value for k in keys}
+
+
 def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
-             n_blocks: int = 1, max_iter: int = 500, tol: float = 1e-4,
+             n_blocks: int | dict[int, int] = 1, max_iter: int = 500, tol: float = 1e-4,
              sweeps: int | None = None, start: dict[int, np.ndarray] | None = None,
              state: "FitState | None" = None, stop_after: int | None = None,
              check_labels: bool = True) -> dict[int, FitResult]:
@@ -489,7 +495,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
         keys = [r["k"] for r in data.select(F.explode("model_keys").alias("k")).distinct().collect()]
         if start is None and not keys:
             return {}
-        lams = lam if isinstance(lam, dict) else {k: float(lam) for k in keys}
+        lams, blocks = _per_model(lam, keys), _per_model(n_blocks, keys)
         beta = {k: (np.array(start[k], dtype=float) if start and k in start else np.zeros(layout.d))
                 for k in keys}
         it = {k: 0 for k in keys}
@@ -514,7 +520,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
             active = [k for k in keys if not done[k] and it[k] < max_iter]
             if not active or (stop_after is not None and completed_now >= stop_after):
                 break
-            found = find_directions(data, layout, {k: beta[k] for k in active}, lams, n_blocks, sweeps)
+            found = find_directions(data, layout, {k: beta[k] for k in active}, lams, blocks, sweeps)
             models, f0, grads = {}, {}, {}
             for k in active:
                 st = found[k]

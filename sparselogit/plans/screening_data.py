@@ -11,6 +11,8 @@ no lineage back to the raw deliveries has to be replayed after a lost executor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,28 @@ from sparselogit.sources.tables import SCREENING_FEATURES, read_table
 # Feature names of the prepared vector: the constant first, then table order.
 FEATURE_NAMES = ["constant"] + SCREENING_FEATURES
 LABEL = "event_10y"
+# What later steps read of a record's current row.
+CURRENT_COLUMNS = ["subject_id", "clinic_id", "visit_ts", "received_ts", *SCREENING_FEATURES, LABEL]
 
 
 def current_screenings(screenings: DataFrame) -> DataFrame:
     """One row per record_id from its latest delivery, records whose latest
-    deliveries differ removed.  Exact repeats count once."""
-    latest = latest_per_key(screenings, "record_id", "received_ts")
+    deliveries differ removed.  Exact repeats count once.  Free text takes part
+    in the comparison of deliveries but is not carried along."""
+    latest = latest_per_key(screenings, "record_id", "received_ts", CURRENT_COLUMNS)
     return latest.filter(~F.col("conflict")).drop("conflict", "n_rows")
 
 
-def valid_observations(current: DataFrame, label_col: str = LABEL) -> DataFrame:
-    """Prepared rows (no split yet): row_id, features, label and the record's
-    clinic_id and subject_id for grouping."""
+def valid_observations(current: DataFrame, label_col: str = LABEL,
+                       keep: Sequence[str] = ("clinic_id", "subject_id")) -> DataFrame:
+    """Prepared rows (no split yet): row_id, features, label and the columns to
+    keep, by default the record's clinic_id and subject_id for grouping."""
     ok = first_failure(SCREENING_FEATURES, label_col).isNull()
     return current.filter(ok).select(
         F.col("record_id").alias("row_id"),
         F.array(F.lit(1.0), *[F.col(c).cast("double") for c in SCREENING_FEATURES]).alias("features"),
         (F.col(label_col) * 2 - 1).cast("int").alias("label"),
-        "clinic_id", "subject_id")
+        *keep)
 
 
 def rejection_counts(current: DataFrame, label_col: str = LABEL) -> DataFrame:
@@ -59,8 +65,12 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def prepare_observations(spark: SparkSession, screenings: DataFrame,
                          label_col: str = LABEL) -> DataFrame:
     """Prepared observations with `split` ('train'/'test'), written once."""
-    obs = valid_observations(current_screenings(screenings), label_col)
-    stored = materialize(spark, obs, "prepared-screenings")
+    return split_observations(spark, current_screenings(screenings), label_col)
+
+
+def split_observations(spark: SparkSession, current: DataFrame, label_col: str = LABEL) -> DataFrame:
+    """Prepared observations with `split` from current rows, written once."""
+    stored = materialize(spark, valid_observations(current, label_col), "prepared-screenings")
     return hash_split(stored, "row_id", 0.2, 42)
 
 

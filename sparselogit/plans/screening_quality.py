@@ -24,7 +24,7 @@ from sparselogit.plans.screening_data import (
     FEATURE_NAMES, LABEL, PREPARED_SCREENINGS_SQL, current_screenings, flat_rows, materialize, prepared,
 )
 from sparselogit.session import scratch_path
-from sparselogit.sources.tables import SCREENING_FEATURES, SCREENINGS_SCHEMA, read_table
+from sparselogit.sources.tables import SCREENING_FEATURES, read_table
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -235,12 +235,11 @@ def labels_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = LABEL
 
 
 def screenings_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw deliveries whose current row carries the merged outcome label."""
+    """Each record's current row with the merged outcome label."""
     scr = _screenings(spark, data_dir)
     cur = current_screenings(scr)
     merged, _ = merge_outcomes(cur, read_table(spark, data_dir, "outcome_updates"))
-    return cur.drop(LABEL).join(merged.select("record_id", LABEL), "record_id") \
-        .select(*[f.name for f in SCREENINGS_SCHEMA.fields])
+    return cur.drop(LABEL).join(merged.select("record_id", LABEL), "record_id")
 
 
 # ---------------------------------------------------------------------------

@@ -59,6 +59,16 @@ SCHEMAS = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
+    "study_lines": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]),
+    "study_files": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("id_column", T.StringType()),
+        T.StructField("label_column", T.StringType()),
+    ]),
     "panel_cells": T.StructType([
         T.StructField("feature_id", T.IntegerType()),
         T.StructField("panel_id", T.LongType()),
