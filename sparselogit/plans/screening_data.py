@@ -26,6 +26,8 @@ FEATURE_NAMES = ["constant"] + SCREENING_FEATURES
 LABEL = "event_10y"
 # What later steps read of a record's current row.
 CURRENT_COLUMNS = ["subject_id", "clinic_id", "visit_ts", "received_ts", *SCREENING_FEATURES, LABEL]
+# Columns that prepared observations keep for grouping.
+GROUPING = ("clinic_id", "subject_id")
 
 
 def current_screenings(screenings: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def current_screenings(screenings: DataFrame) -> DataFrame:
 
 
 def valid_observations(current: DataFrame, label_col: str = LABEL,
-                       keep: Sequence[str] = ("clinic_id", "subject_id")) -> DataFrame:
+                       keep: Sequence[str] = GROUPING) -> DataFrame:
     """Prepared rows (no split yet): row_id, features, label and the columns to
     keep, by default the record's clinic_id and subject_id for grouping."""
     ok = first_failure(SCREENING_FEATURES, label_col).isNull()
@@ -63,14 +65,15 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def prepare_observations(spark: SparkSession, screenings: DataFrame,
-                         label_col: str = LABEL) -> DataFrame:
+                         label_col: str = LABEL, keep: Sequence[str] = GROUPING) -> DataFrame:
     """Prepared observations with `split` ('train'/'test'), written once."""
-    return split_observations(spark, current_screenings(screenings), label_col)
+    return split_observations(spark, current_screenings(screenings), label_col, keep)
 
 
-def split_observations(spark: SparkSession, current: DataFrame, label_col: str = LABEL) -> DataFrame:
+def split_observations(spark: SparkSession, current: DataFrame, label_col: str = LABEL,
+                       keep: Sequence[str] = GROUPING) -> DataFrame:
     """Prepared observations with `split` from current rows, written once."""
-    stored = materialize(spark, valid_observations(current, label_col), "prepared-screenings")
+    stored = materialize(spark, valid_observations(current, label_col, keep), "prepared-screenings")
     return hash_split(stored, "row_id", 0.2, 42)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from helpers import duck
 from sparselogit.operators.datasets import prepare_dataset
 from sparselogit.operators.training import Layout, fit_many
-from sparselogit.plans import backtest, document_words, panels, saved_model, studies
+from sparselogit.plans import backtest, document_words, panels, saved_model, studies, visit_history
 from sparselogit.plans.screening_data import current_screenings
-from sparselogit.sources.tables import read_table
+from sparselogit.sources.tables import SCREENING_FEATURES, read_table
 
 
 def _hash(row_id):
@@ -125,3 +125,16 @@ def test_word_model_reaches_the_minimum(spark):
                     Layout(len(words)), 1.0, tol=1e-10)[0].objective
     assert abs(rows[""]["objective"] - best) <= 1e-4 * best
     assert rows[""]["n_test"] == 12
+
+
+def test_history_looks_back_only(spark):
+    # (row id, subject, second of the visit, systolic pressure), with equal times and an absent past.
+    visits = [(1, 1, 10, 120.0), (2, 1, 10, 130.0), (3, 1, 20, 125.0), (4, 1, 5, 100.0), (5, 2, 1, 90.0), (6, 1, 20, 150.0)]
+    at = 1 + SCREENING_FEATURES.index("systolic_bp")
+    df = spark.createDataFrame([(i, s, t, [1.0] + [p if j == at else 0.0 for j in range(1, 16)]) for i, s, t, p in visits],
+                               "row_id long, subject_id long, t long, features array<double>")
+    out = visit_history.with_history(df.withColumn("visit_ts", F.timestamp_seconds("t")))
+    for r in out.collect():
+        past = [v for v in visits if v[1] == r["subject_id"] and v[2] < r["t"]]
+        last = max(past, key=lambda v: (v[2], v[0]), default=None)
+        assert r["features"][16:] == [len(past), r["features"][at] - last[3] if last else 0.0]
