@@ -90,6 +90,10 @@ def all_finite(columns: Sequence[str]) -> Column:
     return cond
 
 
+# What first_failure may answer, in the order it checks.
+REJECTION_REASONS = ("missing", "non_finite", "bad_label")
+
+
 def first_failure(features: Sequence[str], label: str) -> Column:
     """The first reason a row cannot be trained on, or NULL when it can.
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparselogit.operators.dedup import latest_per_key
-from sparselogit.operators.prepare import first_failure, hash_split
+from sparselogit.operators.prepare import REJECTION_REASONS, first_failure, hash_split
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import SCREENING_FEATURES, read_table
 
@@ -50,11 +50,11 @@ def valid_observations(current: DataFrame, label_col: str = LABEL,
         *keep)
 
 
-def rejection_counts(current: DataFrame, label_col: str = LABEL) -> DataFrame:
-    """Current rows that cannot be trained on, counted by their first reason."""
+def count_rejected(current: DataFrame, counts: Observation, label_col: str = LABEL) -> DataFrame:
+    """`current` unchanged; the job that reads it also counts the rows that cannot
+    be trained on, by their first reason, in `counts`."""
     reason = first_failure(SCREENING_FEATURES, label_col)
-    return current.select(reason.alias("reason")).filter(F.col("reason").isNotNull()) \
-        .groupBy("reason").count()
+    return current.observe(counts, *[F.count_if(reason == r).alias(r) for r in REJECTION_REASONS])
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -85,10 +85,6 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared(spark, data_dir).filter(F.col("split") == "train")
 
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).filter(F.col("split") == "test")
-
-
 def flat_rows(obs: DataFrame) -> DataFrame:
     """One flat row per observation: row_id, constant, the features, label."""
     return obs.select("row_id", *[F.col("features").getItem(j).alias(n)

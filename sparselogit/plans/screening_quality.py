@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparselogit.functions.expressions import sigmoid
 from sparselogit.operators import prepare as P
+from sparselogit.operators.dedup import row_digest
 from sparselogit.operators.reshape import to_feature_major
 from sparselogit.operators.scoring import coefficient_vector
 from sparselogit.plans.screening_data import (
-    FEATURE_NAMES, LABEL, PREPARED_SCREENINGS_SQL, current_screenings, flat_rows, materialize, prepared,
+    FEATURE_NAMES, LABEL, PREPARED_SCREENINGS_SQL, count_rejected, current_screenings, flat_rows, materialize,
+    prepared, split_observations, write_prepared_parts,
 )
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import SCREENING_FEATURES, read_table
@@ -61,32 +63,31 @@ def deduplicate_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     conflict flag, and the latest label and bmi (NULL on conflict).  The
     deduplicated table is written and read back."""
     df = _screenings(spark, data_dir)
-    cols = [c for c in df.columns if c != "record_id"]
-    body = F.struct(*[F.col(c) for c in cols])
-    agg = df.groupBy("record_id").agg(
-        F.max(F.struct(F.col("received_ts").alias("t"), body.alias("c"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("received_ts")).alias("t"), body.alias("c"))).alias("lo"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(body).alias("n_versions"))
-    conflict = ~F.col("hi.c").eqNullSafe(F.col("lo.c"))
-    out = agg.select(
-        "record_id", F.col("hi.t").alias("received_ts"), F.col("n_rows").cast("bigint"),
-        F.col("n_versions").cast("bigint"), conflict.alias("conflict"),
-        F.when(~conflict, F.col("hi.c.event_10y")).alias("event_10y"),
-        F.when(~conflict, F.col("hi.c.bmi")).alias("bmi"))
+    version = row_digest([c for c in df.columns if c != "record_id"])
+    versions = df.groupBy("record_id", "received_ts", version.alias("version")).agg(
+        F.count(F.lit(1)).alias("n"), F.first(LABEL).alias(LABEL), F.first("bmi").alias("bmi"))
+    agg = versions.groupBy("record_id").agg(
+        F.max(F.struct("received_ts", "version", LABEL, "bmi")).alias("hi"),
+        F.min(F.struct((-F.unix_micros("received_ts")).alias("t"), "version")).alias("lo"),
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    conflict = F.col("hi.version") != F.col("lo.version")
+    out = agg.select("record_id", "hi.received_ts", "n_rows", "n_versions", conflict.alias("conflict"),
+                     *[F.when(~conflict, F.col(f"hi.{c}")).alias(c) for c in (LABEL, "bmi")])
     return materialize(spark, out, "deduplicated-screenings")
 
 
 def quarantine_invalid_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows training cannot use, each with its first failing reason.
 
-    The quarantine table is written to its own folder; per-reason counts are
-    available from ``quarantine_counts``."""
+    The quarantine table and the number of its rows per reason are each written
+    to their own folder."""
     df = _screenings(spark, data_dir)
     bad = df.select("record_id", "received_ts",
                     P.first_failure(SCREENING_FEATURES, LABEL).alias("reason")).filter(
         F.col("reason").isNotNull())
-    return materialize(spark, bad, "quarantined-screenings")
+    stored = materialize(spark, bad, "quarantined-screenings")
+    materialize(spark, quarantine_counts(stored), "quarantined-per-reason")
+    return stored
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
@@ -131,11 +132,13 @@ def assemble_screening_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prepare_screening_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean labelled observations with an intercept, -1/+1 labels and the
-    seeded 80/20 split; both parts are written (training part feature-major)."""
-    from sparselogit.plans.screening_data import write_prepared_parts
-
-    obs = prepared(spark, data_dir)
+    seeded 80/20 split; both parts are written (training part feature-major), and
+    so is the number of records left out for each reason."""
+    rejected = Observation("rejected records")
+    obs = split_observations(spark, count_rejected(current_screenings(_screenings(spark, data_dir)), rejected))
     write_prepared_parts(obs, scratch_path(spark, "prepared-parts"))
+    materialize(spark, spark.createDataFrame(sorted(rejected.get.items()), "reason string, n bigint"),
+                "rejected-screenings")
     return obs.select("row_id", "features", "label", "split")
 
 

@@ -74,6 +74,13 @@ SCHEMAS = {
         T.StructField("panel_id", T.LongType()),
         T.StructField("value", T.DoubleType()),
     ]),
+    "panel_deliveries": T.StructType([
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("panel_id", T.LongType()),
+        T.StructField("feature_id", T.IntegerType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("reported_ts", T.TimestampType()),
+    ]),
     "lab_tests": T.StructType([
         T.StructField("feature_id", T.IntegerType()),
         T.StructField("code", T.StringType()),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparselogit.functions.expressions import sigmoid
+from sparselogit.operators.dedup import latest_per_key, row_digest
 from sparselogit.operators.prepare import all_finite, first_failure
 from sparselogit.operators.scoring import coefficient_vector
 from sparselogit.plans.screening_data import FEATURE_NAMES, LABEL, current_screenings
@@ -74,20 +75,10 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     return q
 
 
-def _current_state(deliveries: DataFrame) -> DataFrame:
-    """Streaming per-record state: largest and smallest content at the latest time."""
-    cols = [c for c in deliveries.columns if c != "record_id"]
-    body = F.struct(*[F.col(c) for c in cols])
-    return deliveries.groupBy("record_id").agg(
-        F.max(F.struct(F.col("received_ts").alias("t"), body.alias("c"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("received_ts")).alias("t"), body.alias("c"))).alias("lo"))
-
-
-def _resolve(state: DataFrame) -> DataFrame:
-    """record_id, the latest row's columns and the conflict flag."""
-    cols = [f.name for f in SCHEMAS["screenings"].fields if f.name != "record_id"]
-    return state.select("record_id", *[F.col(f"hi.c.{c}").alias(c) for c in cols],
-                        (~F.col("hi.c").eqNullSafe(F.col("lo.c"))).alias("conflict"))
+def _current_rows(deliveries: DataFrame) -> DataFrame:
+    """Streaming state per record: the columns that checks and scores read of its
+    latest delivery, and digests that tell whether another one shares its time."""
+    return latest_per_key(deliveries, "record_id", "received_ts", ["received_ts", *SCREENING_FEATURES, LABEL])
 
 
 # ---------------------------------------------------------------------------
@@ -99,15 +90,14 @@ def ingest(spark: SparkSession, deliveries: DataFrame, table: str, quarantine: s
     """Upsert streamed deliveries into one current validated row per record."""
     log, bad = ChangeLog(table), ChangeLog(quarantine)
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = _resolve(changed)
+    def sink(rows: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("conflict"), F.lit("conflict")).otherwise(first_failure(SCREENING_FEATURES, LABEL))
         out = rows.select("record_id", "received_ts", reason.alias("reason"))
         out = out.select("record_id", "received_ts", F.col("reason").isNull().alias("valid"), "reason")
         log.write(out, batch_id)
         bad.write(out.filter(~F.col("valid")), batch_id)
 
-    run_to_end(_current_state(deliveries), sink, checkpoint)
+    run_to_end(_current_rows(deliveries), sink, checkpoint)
     return log.latest(spark, "record_id", "record_id bigint, received_ts timestamp, valid boolean, reason string")
 
 
@@ -129,8 +119,7 @@ def score_stream(spark: SparkSession, deliveries: DataFrame, beta: list[float],
     log = ChangeLog(table)
     used = [(c, b) for c, b in zip(SCREENING_FEATURES, beta[1:]) if b != 0.0]
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        rows = _resolve(changed)
+    def sink(rows: DataFrame, batch_id: int) -> None:
         margin = F.lit(float(beta[0]))
         for c, b in used:
             margin = margin + F.col(c).cast("double") * F.lit(float(b))
@@ -141,7 +130,7 @@ def score_stream(spark: SparkSession, deliveries: DataFrame, beta: list[float],
             F.when(p > 0.5, F.lit(1)).when(p.isNotNull(), F.lit(-1)).cast("int").alias("prediction")),
             batch_id)
 
-    run_to_end(_current_state(deliveries), sink, checkpoint)
+    run_to_end(_current_rows(deliveries), sink, checkpoint)
     latest = log.latest(spark, "record_id", "record_id bigint, conflict boolean, margin double, "
                                             "probability double, prediction int")
     return latest.filter(~F.col("conflict")).drop("conflict")
@@ -223,15 +212,14 @@ def weekly_accuracy(spark: SparkSession, deliveries: DataFrame, beta: list[float
         pred = F.when(sigmoid(margin) > 0.5, F.lit(1)).otherwise(F.lit(-1))
         w = week_window("visit_ts")
         late = (F.unix_micros("received_ts") - F.unix_micros(w.end)) > F.lit(late_days * MICROS_PER_DAY)
-        # Two hashes of the whole row tell different rows of one record apart.
+        # The digest of the whole row tells different rows of one record apart.
         firsts.write(_first_rows(batch.select(
-            "record_id", "received_ts", F.xxhash64(*batch.columns).alias("row_a"),
-            F.xxhash64(F.lit(1), *batch.columns).alias("row_b"), ok.alias("ok"),
+            "record_id", "received_ts", row_digest(batch.columns).alias("digest"), ok.alias("ok"),
             F.to_date(w.start).alias("week_start"), late.alias("late"),
             (pred == (F.col(LABEL) * 2 - 1)).alias("hit"))), batch_id)
 
     run_to_end(deliveries, sink, f"{base}/checkpoint", output_mode="append")
-    logged = firsts.changes(spark, "record_id bigint, received_ts timestamp, row_a bigint, row_b bigint, "
+    logged = firsts.changes(spark, "record_id bigint, received_ts timestamp, digest struct<a: bigint, b: bigint>, "
                                    "ok boolean, week_start date, late boolean, hit boolean")
     return _first_rows(logged.drop("_batch")).filter("ok").groupBy("week_start").agg(
         F.count_if(~F.col("late")).cast("bigint").alias("n"),
@@ -242,7 +230,7 @@ def weekly_accuracy(spark: SparkSession, deliveries: DataFrame, beta: list[float
 def _first_rows(rows: DataFrame) -> DataFrame:
     """The distinct rows of each record that were delivered first."""
     first = rows.groupBy("record_id").agg(F.min("received_ts").alias("received_ts"))
-    return rows.join(first, ["record_id", "received_ts"]).dropDuplicates(["record_id", "row_a", "row_b"])
+    return rows.join(first, ["record_id", "received_ts"]).dropDuplicates(["record_id", "digest"])
 
 
 def stream_weekly_accuracy(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:

@@ -7,8 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["screenings", "clinics", "outcome_updates", "upload_lines", "panel_cells", "lab_tests",
-          "fit_settings", "model_coefficients", "documents", "labels", "embeddings"]
+TABLES = ["screenings", "clinics", "outcome_updates", "upload_lines", "panel_cells", "panel_deliveries",
+          "lab_tests", "fit_settings", "model_coefficients", "documents", "labels", "embeddings"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

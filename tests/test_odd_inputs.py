@@ -3,13 +3,13 @@
 import os
 import shutil
 
-from pyspark.sql import Row
+from pyspark.sql import Observation, Row
 
 from sparselogit.operators.reshape import from_feature_major
 from sparselogit.operators.scoring import coefficient_vector
 from sparselogit.plans import uploads
-from sparselogit.plans.screening_data import FEATURE_NAMES
-from sparselogit.sources.tables import SCHEMAS, read_table
+from sparselogit.plans.screening_data import FEATURE_NAMES, LABEL, count_rejected
+from sparselogit.sources.tables import SCHEMAS, SCREENING_FEATURES, read_table
 from sparselogit.streaming import screenings as S
 
 
@@ -60,3 +60,14 @@ def test_integers_beyond_64_bits_are_not_inferred_as_int(spark):
     lines = [("a.csv", 1, "x,y"), ("a.csv", 2, "12345678901234567890,1"), ("a.csv", 3, "1,2")]
     raw = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     assert [r["inferred_type"] for r in uploads.inferred_types(raw).orderBy("position").collect()] == ["double", "int"]
+
+
+def test_rejected_rows_are_counted_by_their_first_reason(spark):
+    def row(**odd):
+        return tuple((dict.fromkeys(SCREENING_FEATURES, 1.0) | {LABEL: 1} | odd).values())
+
+    rows = [row(), row(bmi=None), row(bmi=float("nan"), glucose=float("inf")), row(glucose=float("-inf")), row(**{LABEL: 7})]
+    counts = Observation("rejected")
+    schema = ", ".join(f"{c} double" for c in SCREENING_FEATURES) + f", {LABEL} int"
+    assert len(count_rejected(spark.createDataFrame(rows, schema), counts).collect()) == len(rows)
+    assert counts.get == {"missing": 2, "non_finite": 1, "bad_label": 1}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sparselogit.plans.screening_data import FEATURE_NAMES
 from sparselogit.plans.screening_quality import apply_outcome_updates, score_new_screenings
 from sparselogit.sources.tables import SCHEMAS, read_table
+from sparselogit.streaming import panels
 from sparselogit.streaming import screenings as S
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck
 
 
 def _arrivals(spark, data_dir, name, order, folder, parts=4):
@@ -92,3 +93,33 @@ def test_weekly_accuracy_batches_equal_one_pass(spark, odd_dir, tmp_path):
     got = S.weekly_accuracy(spark, _stream(spark, src), beta, str(tmp_path / "wk"))
     want = S.stream_weekly_accuracy(spark, odd_dir)
     assert_same_rows(got.collect(), [tuple(r) for r in want.collect()])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_panel_scores_match_sql(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    assert_same_rows(panels.stream_panel_scores(spark, data_dir).collect(), duck(data_dir, panels.PANEL_SCORES_SQL))
+
+
+def test_panel_scores_follow_corrections_and_withdrawals(spark, tmp_path):
+    """Results in two runs of the stream; the older ones arrive last."""
+    def deliver(number, rows):
+        spark.createDataFrame(rows, "delivery_id bigint, panel_id bigint, feature_id int, value double, day int") \
+            .selectExpr("delivery_id", "panel_id", "feature_id", "value",
+                        "timestamp_seconds(day * 86400) as reported_ts") \
+            .coalesce(1).write.parquet(str(tmp_path / "src" / f"part={number}"))
+
+    def scores():
+        stream = _stream(spark, str(tmp_path / "src" / "part=*"), "panel_deliveries")
+        got = panels.score_panel_stream(spark, stream, weights, str(tmp_path / "scores"), str(tmp_path / "ck"))
+        return {r["panel_id"]: (r["margin"], r["prediction"]) for r in got.collect()}
+
+    weights = spark.createDataFrame([(0, -1.0), (1, 2.0), (2, 0.5)], "feature_id int, coefficient double")
+    nan = float("nan")
+    deliver(1, [(1, 10, 1, 3.0, 5), (2, 10, 2, 4.0, 5), (3, 20, 1, nan, 5), (4, 30, 9, nan, 5), (5, 40, 1, 1.0, 5),
+                (5, 40, 1, 1.0, 5)])
+    assert scores() == {10: (7.0, 1), 20: (None, None), 30: (-1.0, -1), 40: (1.0, 1)}
+    # 10: one test withdrawn, an old value late; 20: corrected; 40: same time, larger delivery_id.
+    deliver(2, [(6, 10, 1, None, 6), (7, 10, 2, 99.0, 4), (8, 20, 1, 0.0, 6), (9, 40, 1, -1.0, 5)])
+    assert scores() == {10: (1.0, 1), 20: (-1.0, -1), 30: (-1.0, -1), 40: (-3.0, -1)}
+    assert scores() == {10: (1.0, 1), 20: (-1.0, -1), 30: (-1.0, -1), 40: (-3.0, -1)}
