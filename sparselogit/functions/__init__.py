@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: logistic link, stable softplus,
-soft threshold, dot products and the seeded split hash."""
+dot products and the seeded split hash."""
 
 from sparselogit.functions.expressions import (
-    dot, is_finite, sigmoid, soft_threshold, softplus, split_hash,
+    dot, is_finite, sigmoid, softplus, split_hash,
 )

@@ -20,12 +20,6 @@ def softplus(t: Column) -> Column:
     return F.greatest(t, F.lit(0.0)) + F.log1p(F.exp(-F.abs(t)))
 
 
-def soft_threshold(u: Column, lam: float | Column) -> Column:
-    """sign(u) * max(|u| - lam, 0)."""
-    lam_col = lam if isinstance(lam, Column) else F.lit(float(lam))
-    return F.signum(u) * F.greatest(F.abs(u) - lam_col, F.lit(0.0))
-
-
 def is_finite(c: Column) -> Column:
     """True when c is neither NULL, NaN nor infinite."""
     d = c.cast("double")
@@ -47,14 +41,6 @@ def dot(features: Column, beta: Sequence[float]) -> Column:
     return out
 
 
-def dot_columns(features: Column, beta: Column, d: int) -> Column:
-    """x . beta where both are array columns of length d (per-row coefficients)."""
-    out = features.getItem(0) * beta.getItem(0)
-    for j in range(1, d):
-        out = out + features.getItem(j) * beta.getItem(j)
-    return out
-
-
 def split_hash(row_id: Column, seed: int = 42) -> Column:
     """First 8 hex digits of md5('<seed>:' || decimal id) as an unsigned integer."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
