@@ -80,30 +80,28 @@ def common_blocks(earlier: list, later: list) -> list[tuple[int, int]]:
     return blocks
 
 
-def _aligned(least_words: int):
-    def run(batches):
-        for batch in batches:
-            ids, lines = [], []
-            for doc, earlier, later, words in zip(*(batch.column(c).to_pylist() for c in (
-                    "doc_id", "other_lines", "lines", "words"))):
-                for j, n in common_blocks(earlier, later):
-                    if sum(words[j:j + n]) >= least_words:
-                        ids.extend([doc] * n)
-                        lines.extend(range(j, j + n))
-            if ids:
-                yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32())})
-    return run
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   least_words: int = 5) -> DataFrame:
+def _aligned(batches):
+    for batch in batches:
+        ids, lines = [], []
+        for doc, earlier, later, words in zip(*(batch.column(c).to_pylist() for c in (
+                "doc_id", "other_lines", "lines", "words"))):
+            for j, n in common_blocks(earlier, later):
+                if any(words[j:j + n]):
+                    ids.extend([doc] * n)
+                    lines.extend(range(j, j + n))
+        if ids:
+            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "line": pa.array(lines, pa.int32())})
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, line) for each line, counted from 0, that an earlier document has too.
 
     Documents are ordered by id. A line links its document to the first document
     that has it, so a line that many documents share makes one link for each of
-    them. Blocks with fewer than `least_words` words in all are left alone, as are
-    lines that repeat only within one document. Null and empty texts have no lines
-    to remove. Rows that repeat an id count as the same document.
+    them. Short lines count like long ones; blank lines go only along with a repeated
+    neighbour. Lines that repeat only within one document are left alone. Null and
+    empty texts have no lines to remove. Rows that repeat an id count as the same
+    document.
     """
     split = F.split("text", "\n", -1)
     lined = store(keyed_texts(docs, id_col, text_col).filter("doc_id is not null and text is not null").select(
@@ -116,7 +114,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = held.join(firsts, "hash").filter("doc_id > other").select("doc_id", "other").distinct()
     others = lined.select(F.col("doc_id").alias("other"), F.col("lines").alias("other_lines"))
     aligned = pairs.join(lined, "doc_id").join(others, "other").select("doc_id", "other_lines", "lines", "words")
-    return map_arrow(aligned, _aligned(least_words), "doc_id long, line int").distinct()
+    return map_arrow(aligned, _aligned, "doc_id long, line int").distinct()
 
 
 def _without_lines(text_col: str, lines_col: str):
@@ -132,15 +130,14 @@ def _without_lines(text_col: str, lines_col: str):
     return run
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with the lines of `repeated_lines` deleted, and a last column with
     the number of deleted lines (lines_removed, or a longer name if that is taken).
 
     All other columns stay as they are, and rows without an id are unchanged.
     """
     key, gone, count = (fresh_name(docs, x) for x in ("line_doc_id", "removed_lines", "lines_removed"))
-    found = repeated_lines(docs, id_col, text_col, least_words).groupBy(F.col("doc_id").alias(key)) \
+    found = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias(key)) \
         .agg(F.collect_list("line").alias(gone))
     joined = docs.join(found, column(docs, id_col).cast("long") == F.col(key), "left").drop(key)
     return map_arrow(joined, _without_lines(text_col, gone), joined.schema) \

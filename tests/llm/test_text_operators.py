@@ -103,12 +103,19 @@ def test_lines_go_from_later_documents_only(spark, docs, empty):
             (6, ""), (7, f"{b}\n{c}")]
     got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in
            line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (f"{a}\n{b}", 0), 2: ("own line here that stays\nlast", 2), 3: (f"{c}\n{c}", 0), 4: ("last", 0),
+    assert got == {1: (f"{a}\n{b}", 0), 2: ("own line here that stays\nlast", 2), 3: (f"{c}\n{c}", 0), 4: ("", 1),
                    5: (None, 0), 6: ("", 0), 7: ("", 2)}
     assert line_dedup.remove_repeated_lines(docs).count() == len(ODD_TEXTS)
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_too(spark):
+    # The last document's lines were first in different documents; its blank line follows one of its own.
+    rows = [(1, "All rights reserved.\nfirst"), (2, "Contact us\nsecond"), (3, "third\n\nContact us\nAll rights reserved.")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: rows[1][1], 3: "third\n"}
+
+
 def test_patience_blocks_are_common_and_in_order():
     pick = random.Random(4)
     for _ in range(200):
