@@ -1,16 +1,18 @@
 """Find credentials in texts and confirm encoded ones by their structure.
 
 Three patterns give the base findings. Further ones are reported only after
-decoding: private keys whose nested lengths fit exactly, and signed tokens whose
-header names an algorithm.
+decoding: private keys whose nested lengths fit exactly, also where their lines are
+indented, escaped or encoded once more, and signed tokens whose header names an
+algorithm.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,11 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Greedy runs of the class: shorter ones would be dropped anyway.
 HEX = re.compile(r"[0-9a-f]{16,}")
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Lines may be indented, and their breaks escaped as in JSON strings.
+BREAK = r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+BASE64 = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:{BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+# The letter of an escaped break is not part of the line after it.
+BASE64_LINE = re.compile(r"(?:\\+[nrt])*([A-Za-z0-9+/]+)")
 HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 OPENSSH = b"openssh-key-v1\0"
@@ -74,6 +80,76 @@ def is_private_key(data: bytes) -> bool:
     return len(inner) >= 9 and all(tag == 2 for tag, _ in inner[:9]) or inner[1][0] == 4 and len(inner[1][1]) >= 16
 
 
+def key_size(data: bytes) -> int | None:
+    """How many bytes the key that `data` starts with has by its own lengths, or None."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for _ in range(3):  # cipher, key derivation, its options
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        count, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+        for _ in range(count + 1):  # the public keys, then all private ones together
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            if at > len(data):
+                return None
+        return at
+    if len(data) < 2 or data[0] != 0x30:
+        return None
+    if data[1] < 0x80:
+        return 2 + data[1]
+    more = data[1] & 0x7F
+    return 2 + more + int.from_bytes(data[2:2 + more], "big") if more <= 4 else None
+
+
+def decoded(packed: str) -> bytes:
+    """The whole bytes of base64 text without padding, wherever it was cut."""
+    packed = packed[:len(packed) - (len(packed) % 4 == 1)]
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
+def encoded_keys(text: str, files: bool = True) -> list[tuple[int, int]]:
+    """(start, end) of private keys in base64; with `files`, also the lines that hold
+    the key of a key file which is encoded as a whole.
+
+    A key may start at any line of a run and ends with the line that its own length
+    gives, so neighbouring lines that look like base64 don't hide it.
+    """
+    found = []
+    for run in BASE64.finditer(text):
+        escaped = text[run.start() - 1:run.start()] == "\\"
+        lines = [m.span(1) for m in BASE64_LINE.finditer(text, run.start() - escaped, run.end())]
+        packed = "".join([text[a:b] for a, b in lines])
+        ends = list(accumulate(b - a for a, b in lines))
+        firsts = [0, *ends[:-1]]
+        stops = [*(b for _, b in lines[:-1]), run.end()]  # the last line has the padding
+        free = 0
+        for i, (start, _) in enumerate(lines):
+            if i < free or text[start] not in "Mb":  # a DER sequence or an OpenSSH key starts so
+                continue
+            first = firsts[i]
+            data = decoded(packed[first:first + 20])
+            if data == OPENSSH:
+                data = decoded(packed[first:])
+            size = key_size(data)
+            end = first + (4 * size + 2) // 3 if size else len(packed)
+            last = bisect_left(ends, end)
+            if last == len(ends) or ends[last] != end:
+                if not data.startswith(OPENSSH):
+                    continue
+                last = len(ends) - 1  # a key that was cut short
+            if is_private_key(decoded(packed[first:ends[last]])):
+                found.append((start, stops[last]))
+                free = last + 1
+        # Lines before an encoded file may shift it against the start of the run.
+        for shift in {first % 4 for first in firsts} if files else ():
+            data = decoded(packed[shift:])
+            if b"-----BEGIN" in data:
+                for a, b in encoded_keys(data.decode("latin-1"), files=False):
+                    # The lines with the first and the last bit of the key.
+                    i, j = (bisect_left(ends, shift + bit // 6 + 1) for bit in (8 * a, 8 * b - 1))
+                    found.append((lines[i][0], stops[j]))
+    return sorted(set(found))
+
+
 def is_signed_token(header: str) -> bool:
     """Whether a token's first part decodes to a JSON object that names an algorithm."""
     try:
@@ -88,15 +164,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end() - m.start(1) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    for m in BASE64.finditer(text):
-        if m[0][0] in "Mb":  # a DER sequence or an OpenSSH key starts so
-            packed = re.sub(r"[\r\n=]", "", m[0])
-            try:
-                data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-            except binascii.Error:
-                continue
-            if is_private_key(data):
-                found.append((m.start(), m.end(), "key"))
+    found += [(start, end, "key") for start, end in encoded_keys(text)]
     for m in HEX_BYTES.finditer(text):
         if m[0][:2] == "30" and is_private_key(bytes.fromhex(m[0])):
             found.append((m.start(), m.end(), "key"))

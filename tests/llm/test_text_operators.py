@@ -151,6 +151,35 @@ def test_secrets_are_confirmed_by_structure(docs, empty):
     assert secret_scan.scan_secrets(docs).count() == len(ODD_TEXTS) and secret_scan.scan_secrets(empty).count() == 0
 
 
+def test_keys_are_found_however_their_lines_are_written():
+    """The keys are made up: right lengths, meaningless numbers."""
+    rsa = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([k + 1] * 30)) for k in range(8)))  # 262 bytes
+    part = lambda data: struct.pack(">I", len(data)) + data
+    ssh = secret_scan.OPENSSH + part(b"none") * 2 + part(b"") + struct.pack(">I", 1) + part(b"p" * 51) + part(b"s" * 136)
+    wrap = lambda data, n=64: re.findall(f".{{1,{n}}}", base64.b64encode(data).decode())
+    for lines in (wrap(rsa), wrap(ssh)):
+        pem = ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""]
+        body, bare = "\n".join(lines), "\n".join(lines).rstrip("=")
+        file = "\n".join(pem).encode()
+        service = json.dumps({"private_key": "\n".join(pem)})
+        inside = {
+            "\n".join(pem): body, service: body.replace("\n", "\\n"), json.dumps(service): body.replace("\n", "\\\\n"),
+            "\r\n".join(pem): body.replace("\n", "\r\n"), "key: |\n  " + "\n  ".join(pem): body.replace("\n", "\n  "),
+            f"tls.key: {''.join(wrap(file, 9999))}\n": "".join(wrap(file, 9999)),
+            f"{bare}\nNext line": bare, f"{'ab' * 21}\n{bare}\n{'cd' * 20}\nand": bare,
+            f"data: {''.join(wrap(service.encode(), 9999))}": "".join(wrap(service.encode(), 9999)),
+        }
+        for text, key in inside.items():
+            found = [text[a:b] for a, b, kind in secret_scan.find_secrets(text) if kind == "key"]
+            assert found == [key], text
+        two = f"{bare}\n{body}\n"
+        assert [two[a:b] for a, b, kind in secret_scan.find_secrets(two) if kind == "key"] == [bare, body]
+        # A whole file in lines, after a line that shifts it.
+        text = "x" * 41 + "\n" + "\n".join(wrap(file, 76))
+        (a, b, _), = secret_scan.find_secrets(text)
+        assert lines[1] in base64.b64decode(text[a:b].replace("\n", "") + "==").decode("latin-1")
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 16))
