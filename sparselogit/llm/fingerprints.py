@@ -16,8 +16,9 @@ from sparselogit.llm.hashing import shingle_sets
 from sparselogit.llm.tables import map_arrow, slices
 
 SHINGLE_WORDS = 5
-# One hash in 8 is kept. The upper 44 bits of its 64 are written.
-FRACTION = 8
+# One hash in 2 is kept, so that texts of a few words have some too. The upper 44 bits
+# of its 64 are written.
+FRACTION = 2
 DIGITS = 11
 LIMIT = f"{(1 << 44) // FRACTION:0{DIGITS}x}"
 
@@ -77,6 +78,12 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 
 
 def containment(part: str | Column, whole: str | Column) -> Column:
-    """Estimated share of the first text's shingles that the second one has too."""
+    """Estimated share of the first text's shingles that the second one has too.
+
+    Null if that can't be told: the first text has no hash below the threshold, and the
+    one it keeps instead may be among those that the second text's fingerprint drops.
+    """
     size = F.size(_hashes(part))
-    return F.when(size == 0, 1.0).otherwise(F.size(F.array_intersect(_hashes(part), _hashes(whole))) / size)
+    shared = F.size(F.array_intersect(_hashes(part), _hashes(whole)))
+    unknown = (shared == 0) & (F.element_at(_hashes(part), 1) >= LIMIT)
+    return F.when(size == 0, 1.0).when(~unknown, shared / size)

@@ -206,6 +206,15 @@ def test_fingerprints_estimate_likeness_and_merge(spark, docs, empty):
     assert fingerprints.add_fingerprints(empty, {"text": "mark"}).count() == 0
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    long = words(7, 3000, 10**6).split()
+    rows = [(" ".join(long[i:i + n]), " ".join(long)) for n in (5, 12, 30) for i in range(0, 2900, 29)]
+    marked = fingerprints.add_fingerprints(spark.createDataFrame(rows, "part string, whole string"), {"part": "p", "whole": "w"})
+    got = [r[0] for r in marked.select(fingerprints.containment("p", "w")).collect()]
+    assert set(got) == {1.0, None}  # null, not 0, where nothing is known
+    assert None not in got[200:] and got[100:200].count(None) <= 3 and got[:100].count(None) < 70
+
+
 def test_repeated_bytes_equal_a_plain_search(docs, empty):
     seen, want = set(), {}
     for i, text in enumerate(ODD_TEXTS):
