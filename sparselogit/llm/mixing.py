@@ -42,6 +42,17 @@ def source_targets(sizes: DataFrame, weights: list[float], most_repeats: int) ->
     return sizes.select("source", "source_size", F.least(limit, F.lit(level) * F.col("weight")).alias("target"))
 
 
+def _place(docs: DataFrame, id_col: str, text_col: str):
+    """A row's hash of 60 bits, by its id or, without one, by its text."""
+    key, text = column(docs, id_col), column(docs, text_col)
+    return F.shiftrightunsigned(F.when(key.isNull(), F.xxhash64(text, F.lit("mix")))
+                                .otherwise(F.xxhash64(key, F.lit("mix"))), 4)
+
+
+def _copies():
+    return F.col("repeats") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_repeats: int = 3) -> DataFrame:
     """doc_id, source, size, source_size, target, copies and taken for every row.
@@ -51,14 +62,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     whole number of times that its source's target allows, and those below the
     source's hash threshold once more. The document at the threshold is taken if
     that brings the source nearer to its target, so a source misses its target by
-    half a document at most. Rows with equal ids are taken together. The same
-    rows always give the same mix. Extra columns are ignored.
+    half a document at most. Rows with equal ids are taken together, as are equal
+    texts without an id. The same rows always give the same mix. Extra columns are
+    ignored.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(column(docs, id_col), F.lit("mix")), 4)
+    rows, chosen = _budgets(docs, id_col, text_col, source_col, weights, most_repeats)
+    return rows.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "source", "size", "source_size", "target", _copies().cast("long").alias("copies"),
+        (_copies() * F.col("size")).cast("long").alias("taken"))
+
+
+def _budgets(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...],
+             most_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's size and hash, and every source's (s) whole repeats and hash threshold."""
     rows = store(docs.select(
         column(docs, id_col).alias("doc_id"), column(docs, source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(column(docs, text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        hashed.alias("hash")), "document-sizes")
+        _place(docs, id_col, text_col).alias("hash")), "document-sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                              list(weights), most_repeats)
     # Whole repeats of a source, and the words still missing to its target.
@@ -94,24 +114,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.coalesce(~single, F.lit(False)).alias("open")), "budgets")
         if budgets.filter("open").isEmpty():
             break
-    chosen = budgets.select(F.col("source").alias("s"), "source_size", "target", "repeats", "threshold")
-    copies = F.col("repeats") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
-    return rows.join(chosen, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"),
-        (copies * F.col("size")).cast("long").alias("taken"))
-
-
-def apply_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: every row of `docs` as often as it is taken, columns unchanged.
-
-    Expects ids to be unique. Rows without an id are left out of the mix.
-    """
-    times, key = fresh_name(docs, "copies"), fresh_name(docs, "mixed_id")
-    taken = mix_sources(docs, id_col, **options).filter("copies > 0 and doc_id is not null") \
-        .select(F.col("doc_id").alias(key), F.col("copies").cast("int").alias(times))
-    joined = docs.join(taken, column(docs, id_col) == F.col(key))
-    each = fresh_name(docs, "copy")
-    return joined.withColumn(each, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(each, times, key)
+    return rows, budgets.select(F.col("source").alias("s"), "source_size", "target", "repeats", "threshold")
+
+
+def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+              weights: tuple[float, ...] = (1.0, 2.0, 3.0), most_repeats: int = 3) -> DataFrame:
+    """The mix itself: every row of `docs` as often as `mix_sources` takes it, columns unchanged."""
+    _, chosen = _budgets(docs, id_col, text_col, source_col, weights, most_repeats)
+    row, each = fresh_name(docs, "mixed_row"), fresh_name(docs, "copy")
+    whole = docs.select(F.struct(*[column(docs, c) for c in docs.columns]).alias(row),
+                        column(docs, source_col).cast("string").alias("source"),
+                        _place(docs, id_col, text_col).alias("hash"))
+    taken = whole.join(chosen, F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", _copies().cast("int")) \
+        .filter("copies > 0")
+    return taken.select(row, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(each)).select(f"{row}.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,14 +255,20 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Strings are judged on the input, not on what is left. A null text counts as
     empty. Ids should be unique: rows that repeat an id are compared with each other
-    in no fixed order. Rows without an id are left out. Extra columns are ignored.
+    in no fixed order. Rows without an id keep their whole text and are not compared.
+    Extra columns are ignored.
     """
     if length < 2 * NAME_BYTES:
         raise ValueError(f"length must be at least {2 * NAME_BYTES}")
     texts = _dealt(docs, id_col, text_col)
     spans = _spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return map_arrow(texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans"), _kept(length),
-                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    # Rows without an id are read and mapped apart, so that all passes still share one exchange of the others.
+    unnamed = keyed_texts(docs, id_col, text_col).filter("doc_id is null") \
+        .withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    left, whole = (map_arrow(x, _kept(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                   for x in (found, unnamed))
+    return left.union(whole)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,18 @@ def test_mix_meets_targets_and_reruns_agree(spark, empty):
     assert mixed.columns == docs.columns and mixed.count() == int(got.copies.sum())
 
 
+def test_rows_without_an_id_stay(spark):
+    rows = [(None if i % 3 else i, words(i, 30), "ab"[i % 2]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted, got = mixing.mix_sources(docs).toPandas(), mixing.apply_mix(docs).toPandas()
+    assert len(got) == wanted.copies.sum() and got.doc_id.isna().sum() == wanted[wanted.doc_id.isna()].copies.sum() > 0
+    per = wanted.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (per.taken - per.target).abs().max() <= 15
+    same = spark.createDataFrame([(1, BASE), (None, BASE), (None, None), (2, BASE)], "doc_id long, text string")
+    left = [(r["doc_id"], r["n_removed"], bytes(r["kept"]).decode()) for r in suffix_dedup.remove_repeated_bytes(same).collect()]
+    assert sorted(left, key=str) == sorted([(1, 0, BASE), (2, len(BASE), ""), (None, 0, BASE), (None, 0, "")], key=str)
+
+
 def test_lines_go_from_later_documents_only(spark, docs, empty):
     a, b, c = "a first line of five words", "another line with some more words", "the third line ends this text"
     rows = [(1, f"{a}\n{b}"), (2, f"own line here that stays\n{a}\n{b}\nlast"), (3, f"{c}\n{c}"), (4, "last"), (5, None),
