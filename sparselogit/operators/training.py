@@ -8,16 +8,20 @@ The loss is a sum and the intercept is penalised like every other coefficient.
 
 Each iteration makes one pass over the rows to aggregate the loss, the
 gradient g_j = sum_i x_ij r_i (r_i = (y_i + 1)/2 - p_i) and the curvature
-H_jk = sum_i w_i x_ij x_ik (w_i = p_i (1 - p_i)).  One task per model turns
-these sums into a direction, and only vectors of length d reach the Spark driver:
+H_jk = sum_i w_i x_ij x_ik (w_i = p_i (1 - p_i)) of the features that can
+move.  One task per model turns these sums into a direction, and only vectors
+of length d reach the Spark driver:
 
 * ``sweeps=1`` -- one soft-thresholded coordinate sweep per feature block
   (block = feature_id mod n_blocks, ascending within a block, blocks
-  independent), the classic distributed block step;
-* ``sweeps=None`` (default) -- the same sweep followed by coordinate sweeps
-  over the full curvature until the L1-penalised quadratic model is
-  minimised: a proximal Newton step, which reaches the exact minimiser in a
-  handful of iterations even on unscaled, correlated features.
+  independent), the classic distributed block step.  Each block has a small
+  curvature matrix of its own;
+* ``sweeps=None`` (default) -- the same sweep followed by further coordinate
+  sweeps until the L1-penalised quadratic model is minimised: a proximal
+  Newton step, which reaches the exact minimiser in a handful of iterations
+  even on unscaled, correlated features.  Only active features take part: those
+  with a coefficient and those whose gradient exceeds the penalty.  The gradient
+  of all others is checked in every pass, and no d x d matrix is ever built.
 
 A second pass evaluates f along the direction on a grid of 21 steps; the best
 one is halved until the Armijo rule holds (a third pass only when halving is
@@ -76,22 +80,81 @@ class Layout:
         return ["indices", "values"] if self.sparse else ["features"]
 
 
-def _dense_block(batch, layout: Layout) -> np.ndarray:
-    """The rows of one Arrow batch as a dense float64 matrix (n x d)."""
-    n = batch.num_rows
+class DenseRows:
+    """Feature vectors stored in full."""
+
+    def __init__(self, X: np.ndarray):
+        self.X, self.n = X, len(X)
+
+    def take(self, at: np.ndarray) -> DenseRows:
+        return DenseRows(self.X[at])
+
+    def margins(self, beta: np.ndarray) -> np.ndarray:
+        return self.X @ beta
+
+    def sums(self, r: np.ndarray) -> np.ndarray:
+        return self.X.T @ r
+
+    def columns(self, features: np.ndarray, rows: slice) -> np.ndarray:
+        return self.X[rows] if len(features) == self.X.shape[1] else self.X[rows][:, features]
+
+
+class SparseRows:
+    """Feature vectors as the ids and values of their cells; ``bounds`` separates the rows."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray, bounds: np.ndarray, d: int):
+        self.ids, self.values, self.bounds, self.d = ids, values, bounds, d
+        self.n = len(bounds) - 1
+        self.row = np.repeat(np.arange(self.n), np.diff(bounds))
+
+    def take(self, at: np.ndarray) -> SparseRows:
+        sizes = np.diff(self.bounds)[at]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        cells = np.arange(bounds[-1]) + np.repeat(self.bounds[at] - bounds[:-1], sizes)
+        return SparseRows(self.ids[cells], self.values[cells], bounds, self.d)
+
+    def margins(self, beta: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.values * beta[self.ids], self.n)
+
+    def sums(self, r: np.ndarray) -> np.ndarray:
+        return np.bincount(self.ids, self.values * r[self.row], self.d)
+
+    def columns(self, features: np.ndarray, rows: slice) -> np.ndarray:
+        start, stop, _ = rows.indices(self.n)
+        cells = slice(self.bounds[start], self.bounds[stop])
+        place = np.full(self.d, -1)
+        place[features] = np.arange(len(features))
+        column = place[self.ids[cells]]
+        seen = column >= 0
+        X = np.zeros((stop - start, len(features)))
+        np.add.at(X, (self.row[cells][seen] - start, column[seen]), self.values[cells][seen])
+        return X
+
+
+def _feature_rows(batch, layout: Layout) -> DenseRows | SparseRows:
+    """The feature vectors of one Arrow batch."""
     if not layout.sparse:
         col = batch.column(batch.schema.get_field_index("features"))
         flat = col.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
-        return flat.reshape(n, layout.d)
-    idx_col = batch.column(batch.schema.get_field_index("indices"))
-    val_col = batch.column(batch.schema.get_field_index("values"))
-    offsets = idx_col.offsets.to_numpy()
-    idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    val = val_col.flatten().to_numpy(zero_copy_only=False).astype(float)
-    rows = np.repeat(np.arange(n), np.diff(offsets))
-    X = np.zeros((n, layout.d))
-    np.add.at(X, (rows, idx), val)
-    return X
+        return DenseRows(flat.reshape(batch.num_rows, layout.d))
+    ids, values = (batch.column(batch.schema.get_field_index(c)) for c in layout.columns)
+    bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    return SparseRows(ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
+                      values.flatten().to_numpy(zero_copy_only=False).astype(float), bounds.astype(np.int64), layout.d)
+
+
+# Numbers of a dense slice from which curvature is summed.
+SLICE_CELLS = 4_000_000
+
+
+def _curvature(X: DenseRows | SparseRows, w: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """sum_i w_i x_ij x_ik over the given features."""
+    step = max(1, SLICE_CELLS // max(1, len(features)))
+    H = np.zeros((len(features), len(features)))
+    for start in range(0, X.n, step):
+        C = X.columns(features, slice(start, start + step))
+        H += (C * w[start:start + step, None]).T @ C
+    return H
 
 
 def _softplus_np(t: np.ndarray) -> np.ndarray:
@@ -132,7 +195,7 @@ BUFFERED_SUMS = 4_000_000
 
 
 def _sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
-                  statistics: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+                  statistics: Callable[[int, DenseRows | SparseRows, np.ndarray], np.ndarray]) -> DataFrame:
     """(model_key, sid, v): the vector ``statistics(model, X, y)`` summed over each
     model's rows, one output row per vector element.  Tasks sum their own rows
     with NumPy; only those partial sums are shuffled."""
@@ -153,10 +216,10 @@ def _sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
             groups = [(k, at) for k, at in _rows_by_model(batch) if k in wanted]
             if not groups:
                 continue
-            X = _dense_block(batch, layout)
+            X = _feature_rows(batch, layout)
             y = batch.column(batch.schema.get_field_index("label")).to_numpy(zero_copy_only=False).astype(float)
             for k, at in groups:
-                vec = statistics(k, X[at], y[at])
+                vec = statistics(k, X.take(at), y[at])
                 if k in acc:
                     acc[k] += vec
                 else:
@@ -193,59 +256,79 @@ class Direction:
     settled: bool
 
 
-def _statistics_sums(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray]) -> DataFrame:
+def _statistics_sums(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
+                     groups: dict[int, list[np.ndarray]]) -> DataFrame:
+    """Per model: row count, loss, gradient, and the curvature within each group of features."""
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
-    upper = np.triu_indices(layout.d)
 
     def statistics(k, X, y):
-        m = X @ coef[k]
+        m = X.margins(coef[k])
         p = _sigmoid_np(m)
-        H = (X * (p * (1.0 - p))[:, None]).T @ X
-        return np.concatenate(([float(len(y)), _softplus_np(-y * m).sum()], X.T @ ((y + 1.0) / 2.0 - p), H[upper]))
+        curvature = [_curvature(X, p * (1.0 - p), own)[np.triu_indices(len(own))] for own in groups[k]]
+        return np.concatenate(([float(len(y)), _softplus_np(-y * m).sum()], X.sums((y + 1.0) / 2.0 - p), *curvature))
 
     return _sum_by_model(rows, layout, coef, statistics)
 
 
-def _unpack_stats(sid: np.ndarray, v: np.ndarray, d: int) -> Stats:
+def _unpack_sums(sid: np.ndarray, v: np.ndarray, d: int,
+                 groups: list[np.ndarray]) -> tuple[int, float, np.ndarray, list[np.ndarray]]:
     """One model's statistics from its summed (sid, v) pairs; absent sums are 0."""
-    flat = np.zeros(2 + d + d * (d + 1) // 2)
+    sizes = [len(own) * (len(own) + 1) // 2 for own in groups]
+    flat = np.zeros(2 + d + sum(sizes))
     flat[sid] = v
-    H = np.zeros((d, d))
-    H[np.triu_indices(d)] = flat[2 + d:]
-    return Stats(int(round(flat[0])), float(flat[1]), flat[2:2 + d].copy(), H + np.triu(H, 1).T)
+    curvature, at = [], 2 + d
+    for own, size in zip(groups, sizes):
+        H = np.zeros((len(own), len(own)))
+        H[np.triu_indices(len(own))] = flat[at:at + size]
+        curvature.append(H + np.triu(H, 1).T)
+        at += size
+    return int(round(flat[0])), float(flat[1]), flat[2:2 + d].copy(), curvature
 
 
 def compute_stats(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray]) -> dict[int, Stats]:
-    """Loss, gradient g and curvature H at the given beta of a few models, in one
+    """Loss, gradient g and full curvature H at the given beta of a few models, in one
     pass.  The curvature comes to the Spark driver; training itself uses
     ``find_directions``, which leaves it in the tasks."""
-    sums = _statistics_sums(rows, layout, betas).toPandas()
-    parts = {int(k): s for k, s in sums.groupby("model_key")}
+    whole = [np.arange(layout.d)]
+    sums = _statistics_sums(rows, layout, betas, {int(k): whole for k in betas}).toPandas()
+    parts = {int(k): (s["sid"].to_numpy(), s["v"].to_numpy()) for k, s in sums.groupby("model_key")}
     none = np.zeros(0, dtype=int)
-    return {k: _unpack_stats(parts[k]["sid"].to_numpy(), parts[k]["v"].to_numpy(), layout.d) if k in parts
-            else _unpack_stats(none, none, layout.d) for k in betas}
+    out = {}
+    for k in betas:
+        n, loss, g, (H,) = _unpack_sums(*parts.get(k, (none, none)), layout.d, whole)
+        out[k] = Stats(n, loss, g, H)
+    return out
 
 
 def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray], lam: dict[int, float],
-                    n_blocks: int | dict[int, int] = 1, sweeps: int | None = None) -> dict[int, Direction]:
+                    n_blocks: int | dict[int, int] = 1, sweeps: int | None = None,
+                    groups: dict[int, list[np.ndarray]] | None = None) -> dict[int, Direction]:
     """Each model's loss, gradient and descent direction at its beta.
 
     One pass sums the statistics; each model's direction is then solved in a
     task of its own, so many models are solved side by side and only vectors
-    of length d per model reach the Spark driver."""
+    of length d per model reach the Spark driver.  Features move only within
+    their group of ``groups``, which share a curvature matrix, and those in no group
+    stay; by default, the groups are the feature blocks for one sweep and all
+    features together for more."""
     d = layout.d
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
     penalty = {int(k): float(lam[k]) for k in betas}
     blocks = _per_model(n_blocks, coef)
+    if groups is None:
+        groups = {k: [np.arange(b, d, blocks[k]) for b in range(min(blocks[k], d))] if sweeps == 1 else [np.arange(d)]
+                  for k in coef}
 
     def solve(part: pd.DataFrame) -> pd.DataFrame:
         k = int(part["model_key"].iloc[0])
-        st = _unpack_stats(part["sid"].to_numpy(), part["v"].to_numpy(), d)
-        delta, settled = solve_direction(st.g, st.H, coef[k], penalty[k], blocks[k], sweeps)
-        return pd.DataFrame({"model_key": [k], "n": [st.n], "loss": [st.loss], "g": [st.g], "delta": [delta],
-                             "settled": [settled]})
-
-    solved = _statistics_sums(rows, layout, coef).groupBy("model_key").applyInPandas(
+        n, loss, g, curvature = _unpack_sums(part["sid"].to_numpy(), part["v"].to_numpy(), d, groups[k])
+        delta, settled = np.zeros(d), True
+        for own, H in zip(groups[k], curvature):
+            delta[own], done = solve_direction(g[own], H, coef[k][own], penalty[k], blocks[k], sweeps, ids=own)
+            settled &= done
+        return pd.DataFrame({"model_key": [k], "n": [n], "loss": [loss], "g": [g], "delta": [delta], "settled": [settled]})
+
+    solved = _statistics_sums(rows, layout, coef, groups).groupBy("model_key").applyInPandas(
         solve, "model_key long, n long, loss double, g array<double>, delta array<double>, settled boolean")
     out = {k: Direction(0, 0.0, np.zeros(d), np.zeros(d), True) for k in coef}
     for r in solved.collect():
@@ -253,6 +336,34 @@ def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray
     return out
 
 
+# All features of a model with no more than this many count as active: a first pass for
+# the gradient alone would cost more than their curvature.
+ALWAYS_ACTIVE = 64
+# Features that join at once, and the most that share a curvature matrix.
+JOINING = 256
+GROUP_FEATURES = 1024
+
+
+def active_groups(beta: np.ndarray, g: np.ndarray | None, lam: float) -> tuple[list[np.ndarray], bool]:
+    """The features that can move, in groups, and whether others should move too.
+
+    Active are all features with a coefficient and, from the largest gradient down, those
+    without one whose gradient exceeds the penalty: as many as have a coefficient, and
+    256 at least.  The others' turn comes in the next iterations."""
+    if len(beta) <= ALWAYS_ACTIVE:
+        return [np.arange(len(beta))], False
+    if g is None:
+        return [], True
+    held = np.flatnonzero(beta)
+    pull = np.where(beta == 0, np.abs(g), 0.0)
+    able = np.flatnonzero(pull > lam)
+    most = max(JOINING, len(held))
+    joining = able[np.argsort(-pull[able], kind="stable")[:most]]
+    active = np.sort(np.concatenate([held, joining]))
+    parts = -(-len(active) // GROUP_FEATURES)
+    return [active[i::parts] for i in range(parts)], len(able) > most
+
+
 # ---------------------------------------------------------------------------
 # Direction of one model
 # ---------------------------------------------------------------------------
@@ -268,13 +379,14 @@ def block_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
 
 
 def solve_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
-                    n_blocks: int = 1, sweeps: int | None = 1,
-                    inner_tol: float = 1e-12, max_sweeps: int = 5000) -> tuple[np.ndarray, bool]:
+                    n_blocks: int = 1, sweeps: int | None = 1, inner_tol: float = 1e-12, max_sweeps: int = 5000,
+                    ids: np.ndarray | None = None) -> tuple[np.ndarray, bool]:
     """Soft-thresholded coordinate direction for the penalised quadratic model,
     and whether the sweeps settled.
 
     First sweep: u_j = g_j + beta_j H_jj - sum H_jk delta_k over earlier k of the
-    same block (block = j mod n_blocks), delta_j = S(u_j, lam)/H_jj - beta_j, and
+    same block (block = j mod n_blocks; ``ids`` gives j if these are only some
+    of the features), delta_j = S(u_j, lam)/H_jj - beta_j, and
     delta_j = 0 when H_jj = 0.  With ``sweeps=None`` further sweeps over the
     full curvature run until the direction stops changing.  A direction that
     has not settled after ``max_sweeps`` still lowers the objective, but the
@@ -283,11 +395,11 @@ def solve_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
     d = len(beta)
     delta = np.zeros(d)
     diag = np.diag(H)
+    block = (np.arange(d) if ids is None else ids) % n_blocks
     for j in range(d):
         if diag[j] <= 0:
             continue
-        block = slice(j % n_blocks, j, n_blocks)
-        u = g[j] + beta[j] * diag[j] - H[j, block] @ delta[block]
+        u = g[j] + beta[j] * diag[j] - H[j, :j] @ np.where(block[:j] == block[j], delta[:j], 0.0)
         delta[j] = _soft(u, lam) / diag[j] - beta[j]
     if sweeps == 1:
         return delta + 0.0, True
@@ -375,7 +487,7 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
     steps = {int(k): np.asarray(a, float) for k, a in alphas.items()}
 
     def statistics(k, X, y):
-        m, t = X @ vecs[k][0], X @ vecs[k][1]
+        m, t = X.margins(vecs[k][0]), X.margins(vecs[k][1])
         return _softplus_np(-y[:, None] * (m[:, None] + t[:, None] * steps[k][None, :])).sum(axis=0)
 
     out: dict[int, list[float]] = {k: [0.0] * len(a) for k, a in alphas.items()}
@@ -384,6 +496,25 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
     return out
 
 
+def optimality_gap(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
+                   lam: dict[int, float]) -> dict[int, float]:
+    """How far each model's objective can be above the minimum, as a share of it.
+
+    Shrunk until no gradient exceeds the penalty, the residuals give a lower bound of the
+    minimum (its convex dual).  0 proves that the coefficients are optimal."""
+    at = find_directions(rows, layout, betas, lam, groups={int(k): [] for k in betas})
+    coef = {int(k): np.asarray(b, dtype=float) for k, b in betas.items()}
+    shrink = {k: min(1.0, lam[k] / max(float(np.max(np.abs(at[k].g), initial=0.0)), 1e-300)) for k in coef}
+
+    def statistics(k, X, y):
+        a = _sigmoid_np(-y * X.margins(coef[k])) * shrink[k]
+        return np.array([-(a * np.log(np.maximum(a, 1e-300)) + (1 - a) * np.log1p(-np.minimum(a, 1 - 1e-16))).sum()])
+
+    bound = {r["model_key"]: r["v"] for r in _sum_by_model(rows, layout, coef, statistics).collect()}
+    value = {k: objective_value(at[k].loss, b, lam[k]) for k, b in coef.items()}
+    return {k: max(0.0, value[k] - bound.get(k, 0.0)) / value[k] if value[k] else 0.0 for k in coef}
+
+
 @dataclass
 class StepResult:
     alpha_init: float
@@ -516,11 +647,19 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                         fval[k] = s["objective"]
                         traces[k] = [FitTrace(**t) for t in s["trace"]]
         completed_now = 0
+        slopes: dict[int, np.ndarray] = {}
         while True:
             active = [k for k in keys if not done[k] and it[k] < max_iter]
             if not active or (stop_after is not None and completed_now >= stop_after):
                 break
-            found = find_directions(data, layout, {k: beta[k] for k in active}, lams, blocks, sweeps)
+            now, groups, waiting = {k: beta[k] for k in active}, None, dict.fromkeys(active, False)
+            if sweeps is None:
+                if layout.d > ALWAYS_ACTIVE and any(k not in slopes for k in active):
+                    first = find_directions(data, layout, now, lams, groups={k: [] for k in active})
+                    slopes |= {k: first[k].g for k in active}
+                chosen = {k: active_groups(beta[k], slopes.get(k), lams[k]) for k in active}
+                groups, waiting = ({k: c[i] for k, c in chosen.items()} for i in (0, 1))
+            found = find_directions(data, layout, now, lams, blocks, sweeps, groups)
             models, f0, grads = {}, {}, {}
             for k in active:
                 st = found[k]
@@ -529,7 +668,11 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                 if not traces[k]:
                     traces[k].append(FitTrace(0, None, f0[k], int(np.sum(np.abs(beta[k]) > SELECTED_EPS))))
                 models[k] = (beta[k], st.delta)
-                grads[k] = st.g
+                grads[k] = slopes[k] = st.g
+                if groups is not None:
+                    still = np.ones(layout.d, bool)
+                    still[np.concatenate([np.zeros(0, int), *groups[k]])] = False
+                    waiting[k] |= bool(np.any(np.abs(st.g[still]) > lams[k]))
             steps = line_search_many(data, layout, lams, models, f0, grads)
             for k in active:
                 s = steps[k]
@@ -545,7 +688,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                 fval[k] = s.objective
                 traces[k].append(FitTrace(it[k], s.alpha, s.objective,
                                           int(np.sum(np.abs(beta[k]) > SELECTED_EPS))))
-                if f0[k] == 0 or abs(s.objective / f0[k] - 1.0) < tol:
+                if f0[k] == 0 or abs(s.objective / f0[k] - 1.0) < tol and not waiting[k]:
                     done[k] = True
                     conv[k] = found[k].settled
             completed_now += 1
@@ -555,7 +698,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
                                 "trace": [t.__dict__ for t in traces[k]]} for k in keys})
         missing = [k for k in keys if k not in fval]
         if missing:
-            at = find_directions(data, layout, {k: beta[k] for k in missing}, lams, sweeps=1)
+            at = find_directions(data, layout, {k: beta[k] for k in missing}, lams, groups={k: [] for k in missing})
             for k in missing:
                 fval[k] = objective_value(at[k].loss, beta[k], lams[k])
                 n_rows[k] = at[k].n
