@@ -131,7 +131,7 @@ class SparseRows:
         return X
 
 
-def _feature_rows(batch, layout: Layout) -> DenseRows | SparseRows:
+def feature_rows(batch, layout: Layout) -> DenseRows | SparseRows:
     """The feature vectors of one Arrow batch."""
     if not layout.sparse:
         col = batch.column(batch.schema.get_field_index("features"))
@@ -157,11 +157,11 @@ def _curvature(X: DenseRows | SparseRows, w: np.ndarray, features: np.ndarray) -
     return H
 
 
-def _softplus_np(t: np.ndarray) -> np.ndarray:
+def softplus_np(t: np.ndarray) -> np.ndarray:
     return np.maximum(t, 0.0) + np.log1p(np.exp(-np.abs(t)))
 
 
-def _sigmoid_np(m: np.ndarray) -> np.ndarray:
+def sigmoid_np(m: np.ndarray) -> np.ndarray:
     e = np.exp(-np.abs(m))
     return np.where(m >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
 
@@ -194,7 +194,7 @@ def _rows_by_model(batch) -> list[tuple[int, np.ndarray]]:
 BUFFERED_SUMS = 4_000_000
 
 
-def _sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
+def sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
                   statistics: Callable[[int, DenseRows | SparseRows, np.ndarray], np.ndarray]) -> DataFrame:
     """(model_key, sid, v): the vector ``statistics(model, X, y)`` summed over each
     model's rows, one output row per vector element.  Tasks sum their own rows
@@ -216,7 +216,7 @@ def _sum_by_model(rows: DataFrame, layout: Layout, models: Collection[int],
             groups = [(k, at) for k, at in _rows_by_model(batch) if k in wanted]
             if not groups:
                 continue
-            X = _feature_rows(batch, layout)
+            X = feature_rows(batch, layout)
             y = batch.column(batch.schema.get_field_index("label")).to_numpy(zero_copy_only=False).astype(float)
             for k, at in groups:
                 vec = statistics(k, X.take(at), y[at])
@@ -260,14 +260,13 @@ def _statistics_sums(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarra
                      groups: dict[int, list[np.ndarray]]) -> DataFrame:
     """Per model: row count, loss, gradient, and the curvature within each group of features."""
     coef = {int(k): np.asarray(v, dtype=float) for k, v in betas.items()}
+    return sum_by_model(rows, layout, coef, lambda k, X, y: _statistics(X, y, X.margins(coef[k]), groups[k]))
 
-    def statistics(k, X, y):
-        m = X.margins(coef[k])
-        p = _sigmoid_np(m)
-        curvature = [_curvature(X, p * (1.0 - p), own)[np.triu_indices(len(own))] for own in groups[k]]
-        return np.concatenate(([float(len(y)), _softplus_np(-y * m).sum()], X.sums((y + 1.0) / 2.0 - p), *curvature))
 
-    return _sum_by_model(rows, layout, coef, statistics)
+def _statistics(X: DenseRows | SparseRows, y: np.ndarray, margins: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
+    p = sigmoid_np(margins)
+    curvature = [_curvature(X, p * (1.0 - p), own)[np.triu_indices(len(own))] for own in groups]
+    return np.concatenate(([float(len(y)), softplus_np(-y * margins).sum()], X.sums((y + 1.0) / 2.0 - p), *curvature))
 
 
 def _unpack_sums(sid: np.ndarray, v: np.ndarray, d: int,
@@ -328,11 +327,16 @@ def find_directions(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray
             settled &= done
         return pd.DataFrame({"model_key": [k], "n": [n], "loss": [loss], "g": [g], "delta": [delta], "settled": [settled]})
 
-    solved = _statistics_sums(rows, layout, coef, groups).groupBy("model_key").applyInPandas(
-        solve, "model_key long, n long, loss double, g array<double>, delta array<double>, settled boolean")
+    sums = _statistics_sums(rows, layout, coef, groups)
+    if sweeps == 1 and d <= ALWAYS_ACTIVE:
+        # One sweep over a few features takes less time here than a task takes to start.
+        solved = [row for _, part in sums.toPandas().groupby("model_key") for row in solve(part).to_dict("records")]
+    else:
+        solved = sums.groupBy("model_key").applyInPandas(
+            solve, "model_key long, n long, loss double, g array<double>, delta array<double>, settled boolean").collect()
     out = {k: Direction(0, 0.0, np.zeros(d), np.zeros(d), True) for k in coef}
-    for r in solved.collect():
-        out[r["model_key"]] = Direction(r["n"], r["loss"], np.array(r["g"]), np.array(r["delta"]), r["settled"])
+    for r in solved:
+        out[r["model_key"]] = Direction(int(r["n"]), r["loss"], np.array(r["g"]), np.array(r["delta"]), bool(r["settled"]))
     return out
 
 
@@ -420,32 +424,41 @@ def solve_direction(g: np.ndarray, H: np.ndarray, beta: np.ndarray, lam: float,
                 biggest = max(biggest, abs(new - old))
         return biggest
 
+    def height(step: np.ndarray) -> float:
+        return float(-g @ step + step @ H @ step / 2 + lam * np.abs(beta + step).sum())
+
     def polish() -> bool:
-        """Solve the model exactly on the current non-zero set and signs; keep
-        the solution when its signs agree and the zero coordinates satisfy
-        their optimality conditions."""
+        """Move to the model's minimum for the current signs.  Coefficients that would
+        change sign on the way become 0, and the rest moves on.  True when the zero
+        coordinates then satisfy their optimality conditions."""
         b = beta + delta
-        act = [j for j in everything if b[j] != 0.0]
-        if not act:
-            return False
-        idx = np.array(act)
-        rhs = g[idx] + H[np.ix_(idx, idx)] @ beta[idx] + H[np.ix_(idx, np.setdiff1d(np.arange(d), idx))] @ \
-            beta[np.setdiff1d(np.arange(d), idx)] - lam * np.sign(b[idx])
-        try:
-            sol = np.linalg.solve(H[np.ix_(idx, idx)], rhs)
-        except np.linalg.LinAlgError:
-            return False
-        if not np.all(np.sign(sol) == np.sign(b[idx])):
-            return False
-        cand = np.zeros(d)
-        cand[idx] = sol
-        step = cand - beta
-        resid = g - H @ step
-        rest = np.setdiff1d(np.array(everything, dtype=int), idx)
-        if rest.size and np.any(np.abs(resid[rest]) > lam * (1 + 1e-9) + 1e-12):
-            return False
-        delta[:] = step
-        return True
+        b[diag <= 0] = 0.0
+        while True:
+            idx = np.flatnonzero(b)
+            if not len(idx):
+                return False
+            inner = H[np.ix_(idx, idx)]
+            try:
+                sol = np.linalg.solve(inner, g[idx] + H[idx] @ beta - lam * np.sign(b[idx]))
+            except np.linalg.LinAlgError:
+                return False
+            crossing = np.sign(sol) != np.sign(b[idx])
+            if not crossing.any():
+                b[idx] = sol
+                break
+            # Drop all crossing coefficients at once if that goes downhill, else only the first.
+            bold = b.copy()
+            bold[idx] = np.where(crossing, 0.0, sol)
+            if height(bold - beta) >= height(b - beta):
+                share = b[idx][crossing] / (b[idx][crossing] - sol[crossing])
+                bold = b.copy()
+                bold[idx] += float(share.min()) * (sol - b[idx])
+                bold[idx[crossing][share == share.min()]] = 0.0
+            b = bold
+        delta[:] = b - beta
+        hd[:] = H @ delta
+        rest = (b == 0) & (diag > 0)
+        return not np.any(np.abs(g[rest] - hd[rest]) > lam * (1 + 1e-9) + 1e-12)
 
     done = 0
     settled = sweeps is not None
@@ -488,29 +501,31 @@ def losses_along(rows: DataFrame, layout: Layout, models: dict[int, tuple[np.nda
 
     def statistics(k, X, y):
         m, t = X.margins(vecs[k][0]), X.margins(vecs[k][1])
-        return _softplus_np(-y[:, None] * (m[:, None] + t[:, None] * steps[k][None, :])).sum(axis=0)
+        return softplus_np(-y[:, None] * (m[:, None] + t[:, None] * steps[k][None, :])).sum(axis=0)
 
     out: dict[int, list[float]] = {k: [0.0] * len(a) for k, a in alphas.items()}
-    for r in _sum_by_model(rows, layout, vecs, statistics).collect():
+    for r in sum_by_model(rows, layout, vecs, statistics).collect():
         out[r["model_key"]][r["sid"]] = float(r["v"])
     return out
 
 
 def optimality_gap(rows: DataFrame, layout: Layout, betas: dict[int, np.ndarray],
-                   lam: dict[int, float]) -> dict[int, float]:
+                   lam: dict[int, float], slopes: dict[int, float] | None = None) -> dict[int, float]:
     """How far each model's objective can be above the minimum, as a share of it.
 
     Shrunk until no gradient exceeds the penalty, the residuals give a lower bound of the
-    minimum (its convex dual).  0 proves that the coefficients are optimal."""
+    minimum (its convex dual).  0 proves that the coefficients are optimal.  ``slopes``
+    names a model's largest absolute gradient where ``rows`` hold only part of its features."""
     at = find_directions(rows, layout, betas, lam, groups={int(k): [] for k in betas})
     coef = {int(k): np.asarray(b, dtype=float) for k, b in betas.items()}
-    shrink = {k: min(1.0, lam[k] / max(float(np.max(np.abs(at[k].g), initial=0.0)), 1e-300)) for k in coef}
+    steepest = {k: max(float(np.max(np.abs(at[k].g), initial=0.0)), (slopes or {}).get(k, 0.0)) for k in coef}
+    shrink = {k: min(1.0, lam[k] / max(s, 1e-300)) for k, s in steepest.items()}
 
     def statistics(k, X, y):
-        a = _sigmoid_np(-y * X.margins(coef[k])) * shrink[k]
+        a = sigmoid_np(-y * X.margins(coef[k])) * shrink[k]
         return np.array([-(a * np.log(np.maximum(a, 1e-300)) + (1 - a) * np.log1p(-np.minimum(a, 1 - 1e-16))).sum()])
 
-    bound = {r["model_key"]: r["v"] for r in _sum_by_model(rows, layout, coef, statistics).collect()}
+    bound = {r["model_key"]: r["v"] for r in sum_by_model(rows, layout, coef, statistics).collect()}
     value = {k: objective_value(at[k].loss, b, lam[k]) for k, b in coef.items()}
     return {k: max(0.0, value[k] - bound.get(k, 0.0)) / value[k] if value[k] else 0.0 for k in coef}
 
@@ -593,7 +608,7 @@ def objective_value(loss: float, beta: np.ndarray, lam: float) -> float:
     return loss + lam * float(np.abs(beta).sum())
 
 
-def _check_labels(rows: DataFrame) -> None:
+def require_signs(rows: DataFrame) -> None:
     bad = rows.filter(~F.col("label").isin(-1, 1) | F.col("label").isNull()).limit(1).collect()
     if bad:
         raise ValueError(f"labels must be -1 or +1, found {bad[0]['label']!r}")
@@ -622,7 +637,7 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if check_labels:
-            _check_labels(data)
+            require_signs(data)
         keys = [r["k"] for r in data.select(F.explode("model_keys").alias("k")).distinct().collect()]
         if start is None and not keys:
             return {}
@@ -709,6 +724,54 @@ def fit_many(rows: DataFrame, layout: Layout, lam: float | dict[int, float],
         data.unpersist()
 
 
+def fit_block_sweeps(rows: DataFrame, layout: Layout, lam: float, n_blocks: int = 1, max_iter: int = 500,
+                     tol: float = 1e-4) -> FitResult:
+    """The model of ``fit_many(..., sweeps=1)`` for few features, in one pass per iteration.
+
+    The pass that compares the candidate steps also sums the gradient and the blocks'
+    curvature at each of them, so the next direction is known as soon as a step is chosen.
+    """
+    start, d = time.perf_counter(), layout.d
+    groups = [np.arange(b, d, n_blocks) for b in range(min(n_blocks, d))]
+    size = 2 + d + sum(len(own) * (len(own) + 1) // 2 for own in groups)
+
+    def look(beta: np.ndarray, delta: np.ndarray, steps: list[float]):
+        """(objective, row count, gradient, curvature by block) at each step."""
+        def statistics(_, X, y):
+            m, t = X.margins(beta), X.margins(delta)
+            return np.concatenate([_statistics(X, y, m + a * t, groups) for a in steps])
+
+        sums = np.zeros((len(steps), size))
+        for r in sum_by_model(rows, layout, {0}, statistics).collect():
+            sums[divmod(r["sid"], size)] = r["v"]
+        found = [_unpack_sums(np.arange(size), s, d, groups) for s in sums]
+        return [(objective_value(loss, beta + a * delta, lam), n, g, H) for a, (n, loss, g, H) in zip(steps, found)]
+
+    beta = np.zeros(d)
+    f, n, g, H = look(beta, beta, [0.0])[0]
+    trace = [FitTrace(0, None, f, 0)]
+    for iteration in range(1, max_iter + 1):
+        delta = np.zeros(d)
+        for own, curvature in zip(groups, H):
+            delta[own] = block_direction(g[own], curvature, beta[own], lam)
+        downhill = expected_decrease(g, beta, delta, lam)
+        seen = look(beta, delta, STEP_GRID)
+        first = int(np.argmin([s[0] for s in seen]))
+        steps, tried = [STEP_GRID[first]], [seen[first]]
+        if tried[0][0] > f + ARMIJO_SIGMA * steps[0] * downhill:
+            steps = [steps[0] * BACKTRACK_FACTOR ** k for k in range(1, MAX_BACKTRACKS)]
+            tried = look(beta, delta, steps)
+        taken = next((k for k, (a, s) in enumerate(zip(steps, tried)) if s[0] <= f + ARMIJO_SIGMA * a * downhill), None)
+        if taken is None:
+            return FitResult(beta + 0.0, f, iteration, False, n, time.perf_counter() - start, trace)
+        before, alpha = f, steps[taken]
+        beta, (f, n, g, H) = beta + alpha * delta, tried[taken]
+        trace.append(FitTrace(iteration, alpha, f, int(np.sum(np.abs(beta) > SELECTED_EPS))))
+        if before == 0 or abs(f / before - 1.0) < tol:
+            return FitResult(beta + 0.0, f, iteration, True, n, time.perf_counter() - start, trace)
+    return FitResult(beta + 0.0, f, max_iter, False, n, time.perf_counter() - start, trace)
+
+
 # ---------------------------------------------------------------------------
 # Saved state for resumable fits
 # ---------------------------------------------------------------------------
