@@ -50,6 +50,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselogit.session import ship_package
+from sparselogit.sources.versions import numbered_folders
 
 # Candidate steps of the line search: 0.01, then 0.05, 0.10, ..., 1.00.
 STEP_GRID = [0.01] + [round(0.05 * i, 2) for i in range(1, 21)]
@@ -789,25 +790,8 @@ class FitState:
         self.path = path.rstrip("/")
         self._n = 0
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
     def complete_saves(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("iter="):
-                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(n for n, done in numbered_folders(self.spark, self.path, "iter=").items() if done)
 
     def save(self, models: dict[int, dict]) -> None:
         self._n = max(self._n, max((m["iteration"] for m in models.values()), default=0))

@@ -20,6 +20,7 @@ from sparselogit.operators.dedup import latest_per_key
 from sparselogit.operators.prepare import REJECTION_REASONS, first_failure, hash_split
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import SCREENING_FEATURES, read_table
+from sparselogit.sources.versions import publish
 
 # Feature names of the prepared vector: the constant first, then table order.
 FEATURE_NAMES = ["constant"] + SCREENING_FEATURES
@@ -53,12 +54,15 @@ def valid_observations(current: DataFrame, label_col: str = LABEL,
 def count_rejected(current: DataFrame, counts: Observation, label_col: str = LABEL) -> DataFrame:
     """`current` unchanged; the job that reads it also counts the rows that cannot
     be trained on, by their first reason, in `counts`."""
-    reason = first_failure(SCREENING_FEATURES, label_col)
-    return current.observe(counts, *[F.count_if(reason == r).alias(r) for r in REJECTION_REASONS])
+    judged = current.withColumn("rejected", first_failure(SCREENING_FEATURES, label_col))
+    return judged.observe(counts, *[F.count_if(F.col("rejected") == r).alias(r) for r in REJECTION_REASONS]).drop("rejected")
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet under the shared checkpoint folder and read it back."""
+def materialize(spark: SparkSession, df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write `df` as Parquet and read it back: as the new version of the table at `target`,
+    or else to a folder of its own under the shared checkpoint folder."""
+    if target:
+        return publish(df, target)
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -98,16 +102,20 @@ def assemble_flat(flat: DataFrame) -> DataFrame:
                        F.col("label").cast("int"))
 
 
-def write_prepared_parts(obs: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write the training part feature-major (label as the last feature_id) and
-    the test part as flat rows.  Returns the two paths."""
+def write_training_part(obs: DataFrame, out_dir: str) -> str:
+    """Write the training part feature-major, the label as the last feature_id; returns its path."""
     from sparselogit.operators.reshape import to_feature_major
 
-    train_path = f"{out_dir.rstrip('/')}/train_feature_major"
-    test_path = f"{out_dir.rstrip('/')}/test"
-    to_feature_major(obs.filter(F.col("split") == "train")).write.mode("overwrite").parquet(train_path)
-    flat_rows(obs.filter(F.col("split") == "test")).write.mode("overwrite").parquet(test_path)
-    return train_path, test_path
+    path = f"{out_dir.rstrip('/')}/train_feature_major"
+    to_feature_major(obs.filter(F.col("split") == "train")).write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_test_part(obs: DataFrame, out_dir: str) -> str:
+    """Write the test part as flat rows; returns its path."""
+    path = f"{out_dir.rstrip('/')}/test"
+    flat_rows(obs.filter(F.col("split") == "test")).write.mode("overwrite").parquet(path)
+    return path
 
 
 def _finite_sql(c: str) -> str:

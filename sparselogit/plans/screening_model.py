@@ -20,7 +20,7 @@ from sparselogit.operators.training import (
 )
 from sparselogit.plans.screening_data import (
     FEATURE_NAMES, MODEL_ONE_SQL, PREPARED_SCREENINGS_SQL, assemble_flat, materialize, prepared,
-    write_prepared_parts,
+    write_test_part, write_training_part,
 )
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import read_table
@@ -148,8 +148,7 @@ def _train_from_feature_major(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared parts, then read the training part back feature-major
     and rebuild observations from it (the label is the last feature row)."""
     obs = prepared(spark, data_dir)
-    train_path, _ = write_prepared_parts(obs, scratch_path(spark, "prepared-parts"))
-    cells = spark.read.parquet(train_path)
+    cells = spark.read.parquet(write_training_part(obs, scratch_path(spark, "prepared-parts")))
     feats, labels, label_id = split_label_row(cells)
     rebuilt = from_feature_major(feats, labels, label_id)
     return rebuilt.select("row_id", "features", F.col("label_value").cast("int").alias("label"))
@@ -208,8 +207,7 @@ def evaluate_screening_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions are written keyed by row_id before they are counted.
     """
     obs = prepared(spark, data_dir)
-    _, test_path = write_prepared_parts(obs, scratch_path(spark, "prepared-parts"))
-    test = assemble_flat(spark.read.parquet(test_path))
+    test = assemble_flat(spark.read.parquet(write_test_part(obs, scratch_path(spark, "prepared-parts"))))
     beta = saved_model(spark, data_dir)
     preds = scoring.predict_label(test, beta).select("row_id", "label", "margin", "probability", "prediction")
     stored = materialize(spark, preds, "test-predictions")

@@ -23,7 +23,7 @@ from sparselogit.operators.reshape import to_feature_major
 from sparselogit.operators.scoring import coefficient_vector
 from sparselogit.plans.screening_data import (
     FEATURE_NAMES, LABEL, PREPARED_SCREENINGS_SQL, count_rejected, current_screenings, flat_rows, materialize,
-    prepared, split_observations, write_prepared_parts,
+    prepared, split_observations, write_test_part, write_training_part,
 )
 from sparselogit.session import scratch_path
 from sparselogit.sources.tables import SCREENING_FEATURES, read_table
@@ -136,7 +136,9 @@ def prepare_screening_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     so is the number of records left out for each reason."""
     rejected = Observation("rejected records")
     obs = split_observations(spark, count_rejected(current_screenings(_screenings(spark, data_dir)), rejected))
-    write_prepared_parts(obs, scratch_path(spark, "prepared-parts"))
+    out_dir = scratch_path(spark, "prepared-parts")
+    write_training_part(obs, out_dir)
+    write_test_part(obs, out_dir)
     materialize(spark, spark.createDataFrame(sorted(rejected.get.items()), "reason string, n bigint"),
                 "rejected-screenings")
     return obs.select("row_id", "features", "label", "split")
@@ -162,13 +164,13 @@ def csv_roundtrip_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
-def score_new_screenings(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
+def score_new_screenings(spark: SparkSession, data_dir: str, model_id: int = 1, target: str | None = None) -> DataFrame:
     """Score the current row of every record with a saved model and write the
-    predictions keyed by record_id (a rerun replaces them)."""
+    predictions keyed by record_id.  With a `target` path, a rerun replaces them there."""
     beta = coefficient_vector(read_table(spark, data_dir, "model_coefficients"), model_id, FEATURE_NAMES)
     cur = current_screenings(_screenings(spark, data_dir))
     scored = score_rows(cur, beta)
-    return materialize(spark, scored, "screening-predictions")
+    return materialize(spark, scored, "screening-predictions", target)
 
 
 def score_rows(rows: DataFrame, beta: list[float]) -> DataFrame:
@@ -215,13 +217,14 @@ def merge_outcomes(current: DataFrame, updates: DataFrame) -> tuple[DataFrame, D
     return merged, unknown
 
 
-def apply_outcome_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_outcome_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each record's label after its latest outcome report; the merged table is
-    written keyed by record_id and unknown-record reports are written apart."""
-    cur = current_screenings(_screenings(spark, data_dir))
-    merged, unknown = merge_outcomes(cur, read_table(spark, data_dir, "outcome_updates"))
-    materialize(spark, unknown, "unknown-outcome-reports")
-    return materialize(spark, merged, "merged-outcomes")
+    written keyed by record_id and unknown-record reports are written apart.  With a
+    `target` folder, a rerun replaces both there (`labels` and `unknown_reports`)."""
+    labels = materialize(spark, current_screenings(_screenings(spark, data_dir)).select("record_id", LABEL), "current-labels")
+    merged, unknown = merge_outcomes(labels, read_table(spark, data_dir, "outcome_updates"))
+    materialize(spark, unknown, "unknown-outcome-reports", target and f"{target}/unknown_reports")
+    return materialize(spark, merged, "merged-outcomes", target and f"{target}/labels")
 
 
 # Cut-off of the reproducible label snapshot.
@@ -239,8 +242,7 @@ def labels_as_of(spark: SparkSession, data_dir: str, cutoff: dt.datetime = LABEL
 
 def screenings_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's current row with the merged outcome label."""
-    scr = _screenings(spark, data_dir)
-    cur = current_screenings(scr)
+    cur = materialize(spark, current_screenings(_screenings(spark, data_dir)), "current-screenings")
     merged, _ = merge_outcomes(cur, read_table(spark, data_dir, "outcome_updates"))
     return cur.drop(LABEL).join(merged.select("record_id", LABEL), "record_id")
 
