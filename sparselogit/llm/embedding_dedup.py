@@ -111,16 +111,18 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     component_id is the smallest id reachable by links, and kept marks the row that
     has it. Vectors that are null, empty, zero or hold a null or non-finite component
     have no links, nor have vectors of different lengths. Equal vectors are compared
-    once and counted as often as they occur. Extra columns are ignored.
+    once and counted as often as they occur. Rows that repeat an id are vectors of their
+    own. Extra columns are ignored.
     """
     rows = vectors.select(column(vectors, id_col).cast("long").alias("vec_id"),
                           column(vectors, label_col).alias("label"),
                           column(vectors, vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite
-                         & F.exists("vector", lambda x: x != 0))
-    classes = store(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")),
-                    "vector-classes")
+    able = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    usable = rows.filter(able)
+    # `first` numbers the classes of equal vectors. It isn't their smallest id, which another vector may have too.
+    classes = store(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+                    .withColumn("first", F.monotonically_increasing_id()), "vector-classes")
     patterns = store(map_arrow(classes.select("first", "vector"), _patterns, "first long, patterns array<short>"),
                      "sign-patterns")
     cells = classes.select("first", "label", F.size("vector").alias("width")).join(patterns, "first") \
@@ -142,15 +144,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     counts = compared.groupBy("first").agg(F.sum("n_links").alias("outside"))
     components = connected_components(compared.filter("other is not null").select("first", "other"))
     known = classes.join(counts, "first", "left").join(components, F.col("first") == F.col("node"), "left").select(
-        F.col("label").alias("l"), F.col("vector").alias("v"),
-        (F.col("copies") - 1 + F.coalesce("outside", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "first").alias("component"))
-    linked = usable.join(known, (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v"))) \
-        .select("vec_id", "n_links", "component").dropDuplicates(["vec_id"])
-    return rows.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
+        F.col("label").alias("l"), F.col("vector").alias("v"), "least", F.coalesce("component", "first").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("outside", F.lit(0))).alias("n_links"))
+    lowest = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = usable.join(known.join(lowest, "component"), (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v")))
+    alone = rows.filter(~F.coalesce(able, F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.select("vec_id", "n_links", "component_id").unionByName(alone).withColumn(
+        "kept", F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

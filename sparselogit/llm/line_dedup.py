@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparselogit.llm.tables import column, fresh_name, keyed_texts, map_arrow, store
+from sparselogit.llm.tables import COPY, FIRST, column, fresh_name, keyed_texts, map_arrow, repeated_ids, store
 from sparselogit.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,8 +36,9 @@ def patience_blocks(earlier: list, later: list) -> list[tuple[int, int, int]]:
             seen[later[j]] = -1 if later[j] in seen else j
         matches = [(once[x], j) for x, j in seen.items() if j >= 0 and once.get(x, -1) >= 0]
         if not matches:  # only lines that repeat are left: match where each is first
-            first = {x: i for i, x in reversed(list(enumerate(earlier[a0:a1], a0)))}
-            matches = sorted(((first[x], later.index(x, b0)) for x in seen if x in first), key=lambda x: x[1])
+            first, start = ({x: i for i, x in reversed(list(enumerate(lines[p:q], p)))}
+                            for lines, p, q in ((earlier, a0, a1), (later, b0, b1)))
+            matches = sorted(((first[x], j) for x, j in start.items() if x in first), key=lambda x: x[1])
         # Patience sorting: `tops` has the smallest end of a run of each length.
         tops, ends, previous = [], [], {}
         for i, j in matches:
@@ -70,14 +71,24 @@ def patience_blocks(earlier: list, later: list) -> list[tuple[int, int, int]]:
 
 
 def common_blocks(earlier: list, later: list) -> list[tuple[int, int]]:
-    """(start, length) of the later document's blocks that the earlier one has too,
-    moved ones included: what one alignment leaves over is aligned again."""
-    later, blocks = list(later), []
-    while found := patience_blocks(earlier, later):
-        for _, j, n in found:
-            blocks.append((j, n))
-            later[j:j + n] = [None] * n
-    return blocks
+    """(start, length) of the later document's blocks that the earlier one has too.
+
+    Lines that the alignment leaves over were moved or repeated: from where the earlier
+    document first has one, its block goes on for as long as both agree."""
+    blocks = [(j, n) for _, j, n in patience_blocks(earlier, later)]
+    first = {x: i for i, x in reversed(list(enumerate(earlier)))}
+    moved, at = [], 0
+    for start, n in [*blocks, (len(later), 0)]:
+        while at < start:
+            i, j = first.get(later[at], len(earlier)), at
+            while at < start and i < len(earlier) and earlier[i] == later[at]:
+                i, at = i + 1, at + 1
+            if at > j:
+                moved.append((j, at - j))
+            else:
+                at += 1
+        at = start + n
+    return blocks + moved
 
 
 def _aligned(batches):
@@ -100,11 +111,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that has it, so a line that many documents share makes one link for each of
     them. Short lines count like long ones; blank lines go only along with a repeated
     neighbour. Lines that repeat only within one document are left alone. Null and
-    empty texts have no lines to remove. Rows that repeat an id count as the same
-    document.
+    empty texts have no lines to remove. Of rows that repeat an id, only the first one,
+    by a hash of the texts, takes part.
     """
+    return _repeated_lines(repeated_ids(keyed_texts(docs, id_col, text_col), "doc_id", "text", "row").filter(
+        F.col("row") == FIRST))
+
+
+def _repeated_lines(texts: DataFrame) -> DataFrame:
     split = F.split("text", "\n", -1)
-    lined = store(keyed_texts(docs, id_col, text_col).filter("doc_id is not null and text is not null").select(
+    lined = store(texts.filter("doc_id is not null and text is not null").select(
         "doc_id", F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(split, lambda x: F.regexp_count(x, F.lit(WORD))).alias("words")), "document-lines")
     held = lined.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("x")) \
@@ -134,12 +150,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """`docs` with the lines of `repeated_lines` deleted, and a last column with
     the number of deleted lines (lines_removed, or a longer name if that is taken).
 
-    All other columns stay as they are, and rows without an id are unchanged.
+    All other columns stay as they are, and rows without an id are unchanged. Of equal
+    rows with one id, the first is treated like any document and the others lose all
+    lines; further texts with an id that is taken are unchanged.
     """
-    key, gone, count = (fresh_name(docs, x) for x in ("line_doc_id", "removed_lines", "lines_removed"))
-    found = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias(key)) \
-        .agg(F.collect_list("line").alias(gone))
-    joined = docs.join(found, column(docs, id_col).cast("long") == F.col(key), "left").drop(key)
+    key, gone, count, row = (fresh_name(docs, x) for x in ("line_doc_id", "removed_lines", "lines_removed", "row_of_id"))
+    told = repeated_ids(docs, id_col, text_col, row)
+    found = _repeated_lines(keyed_texts(told.filter(F.col(row) == FIRST), id_col, text_col)) \
+        .groupBy(F.col("doc_id").alias(key)).agg(F.collect_list("line").alias(gone))
+    text = column(told, text_col)
+    every = F.when((F.col(row) == COPY) & text.rlike(WORD), F.sequence(F.lit(0), F.size(F.split(text, "\n", -1)) - 1))
+    joined = told.join(found, (column(told, id_col).cast("long") == F.col(key)) & (F.col(row) == FIRST), "left") \
+        .withColumn(gone, F.coalesce(gone, every)).drop(key, row)
     return map_arrow(joined, _without_lines(text_col, gone), joined.schema) \
         .withColumn(count, F.coalesce(F.size(gone), F.lit(0))).drop(gone)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparselogit.llm.hashing import sliding, text_bytes, window_hashes
-from sparselogit.llm.tables import keyed_texts, list_rows, map_arrow, slices
+from sparselogit.llm.tables import COPY, FIRST, keyed_texts, list_rows, map_arrow, repeated_ids, slices
 from sparselogit.sources.tables import read_table
 
 # Names are hashes of this many bytes.
@@ -202,11 +202,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if length < 2 * NAME_BYTES:
         raise ValueError(f"length must be at least {2 * NAME_BYTES}")
-    return _spans(_dealt(docs, id_col, text_col), length)
+    told = repeated_ids(keyed_texts(docs, id_col, text_col), "doc_id", "text", "row")
+    return _spans(_dealt(told), length)
 
 
-def _dealt(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return keyed_texts(docs, id_col, text_col).filter("doc_id is not null").repartition("doc_id")
+def _dealt(told: DataFrame) -> DataFrame:
+    return told.filter((F.col("row") == FIRST) & F.col("doc_id").isNotNull()).select("doc_id", "text").repartition("doc_id")
 
 
 def _spans(texts: DataFrame, length: int) -> DataFrame:
@@ -254,18 +255,22 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for each row.
 
     Strings are judged on the input, not on what is left. A null text counts as
-    empty. Ids should be unique: rows that repeat an id are compared with each other
-    in no fixed order. Rows without an id keep their whole text and are not compared.
-    Extra columns are ignored.
+    empty. Of equal rows with one id, the first is judged like any document and the
+    others are its later copies. Further texts with an id that is taken, and rows without
+    an id, are kept whole and not compared. Extra columns are ignored.
     """
     if length < 2 * NAME_BYTES:
         raise ValueError(f"length must be at least {2 * NAME_BYTES}")
-    texts = _dealt(docs, id_col, text_col)
+    told = repeated_ids(keyed_texts(docs, id_col, text_col), "doc_id", "text", "row")
+    texts = _dealt(told)
     spans = _spans(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     found = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    # Rows without an id are read and mapped apart, so that all passes still share one exchange of the others.
-    unnamed = keyed_texts(docs, id_col, text_col).filter("doc_id is null") \
-        .withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    # Rows that aren't compared are mapped apart, so that all passes still share one exchange of the others.
+    # In a later copy, every run that fits occurs earlier.
+    runs = F.octet_length("text") - length + 1
+    copied = F.when((F.col("row") == COPY) & (runs > 0), F.array(F.struct(F.lit(0).alias("start"), runs.alias("stop"))))
+    unnamed = told.filter((F.col("row") != FIRST) | F.col("doc_id").isNull()) \
+        .select("doc_id", "text", copied.cast(found.schema["spans"].dataType).alias("spans"))
     left, whole = (map_arrow(x, _kept(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
                    for x in (found, unnamed))
     return left.union(whole)

@@ -33,6 +33,33 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        column(docs, text_col).cast("string").alias("text"))
 
 
+# What `repeated_ids` says of a row: the first one with its id, a copy of that one, or another text.
+FIRST, COPY, OTHER = 0, 1, 2
+
+
+def repeated_ids(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """`docs` with a column `name` that tells rows with the same id apart: FIRST, COPY or OTHER.
+
+    Ids mostly don't repeat, which takes one aggregation of the ids to find out. The first
+    row of a repeated id is the one with the smallest hash of its text. Rows without an
+    id are FIRST.
+    """
+    key, text = column(docs, id_col).cast("long"), column(docs, text_col)
+    own, row, digest, first = (fresh_name(docs, x) for x in ("repeated_id", "repeated_row", "text_hash", "first_row"))
+    again = store(docs.select(key.alias(own)).filter(F.col(own).isNotNull()).groupBy(own).agg(F.count("*").alias("n"))
+                  .filter("n > 1").select(own), "repeated-ids")
+    if again.isEmpty():
+        return docs.withColumn(name, F.lit(FIRST))
+    # Stored, as row numbers may differ when they are made again.
+    rows = store(docs.join(again, key == F.col(own)).withColumn(digest, F.xxhash64(text))
+                 .withColumn(row, F.monotonically_increasing_id()), "rows-of-repeated-ids")
+    firsts = rows.groupBy(own).agg(F.min(F.struct(digest, row)).alias(first))
+    told = rows.join(firsts, own).withColumn(name, F.when(F.col(row) == F.col(f"{first}.{row}"), FIRST)
+                                            .when(F.col(digest) == F.col(f"{first}.{digest}"), COPY).otherwise(OTHER))
+    others = docs.join(again, key == F.col(own), "left_anti").withColumn(name, F.lit(FIRST))
+    return others.unionByName(told.select(others.columns))
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared scratch folder and read it back, so that later
     steps neither recompute it nor depend on the executors that made it."""
