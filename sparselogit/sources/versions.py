@@ -21,16 +21,25 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, b
     return {int(p.getName()[len(prefix):]): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in sorted(found, key=str)}
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for the table's new version."""
+    return f"{path.rstrip('/')}/version={max(numbered_folders(spark, path, 'version='), default=0) + 1}"
+
+
+def last_version(spark: SparkSession, path: str) -> str:
+    """The folder of the table's last complete version."""
+    complete = [n for n, done in numbered_folders(spark, path, "version=").items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return f"{path.rstrip('/')}/version={max(complete)}"
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as the table's new version and read it back."""
-    number = max(numbered_folders(df.sparkSession, path, "version="), default=0) + 1
-    df.write.parquet(f"{path.rstrip('/')}/version={number}")
+    df.write.parquet(next_version(df.sparkSession, path))
     return read_published(df.sparkSession, path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The table's last complete version."""
-    complete = [n for n, done in numbered_folders(spark, path, "version=").items() if done]
-    if not complete:
-        raise FileNotFoundError(f"no complete version of a table at {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/version={max(complete)}")
+    return spark.read.parquet(last_version(spark, path))
