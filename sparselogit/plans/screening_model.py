@@ -8,6 +8,7 @@ model-sized lists; all row work stays in Spark.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -354,23 +355,33 @@ def exact_auc(spark: SparkSession, scored: DataFrame, score: str, parts: int | N
                F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
-# Score bins for the one-pass AUC estimate.
-AUC_BINS = 100_000
+# Quantiles of the scores that bound the bins of the estimated ROC area.
+AUC_QUANTILES = 1000
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str, bins: int = AUC_BINS) -> DataFrame:
-    """ROC area estimated from a histogram of probabilities in 100,000 equal bins.
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of model 1's probabilities on the test part, estimated from bins of scores."""
+    return binned_auc(spark, scored_test(spark, data_dir), "probability")
 
-    Positives and negatives in the same bin count one half, so the estimate
-    differs from the exact area by at most the share of pairs sharing a bin;
-    one aggregation by bin, no global sort.
+
+def binned_auc(spark: SparkSession, scored: DataFrame, score: str, quantiles: int = AUC_QUANTILES) -> DataFrame:
+    """ROC area within about 1 / `quantiles` + 0.0002 of the exact one, however the scores are distributed.
+
+    Bins lie between approximate quantiles of the scores, and every quantile has a bin of its
+    own for the rows that equal it. A positive and a negative in one bin count one half, which
+    is exact for equal scores. The bins between quantiles hold few rows each, so few pairs are
+    misjudged. Two passes over the rows, and no sort of them.
     """
-    s = scored_test(spark, data_dir)
-    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
-    per = s.groupBy(b.alias("b")).agg(
+    at = [i / quantiles for i in range(quantiles + 1)]
+    found = scored.agg(F.percentile_approx(score, at, 10_000)).first()[0]
+    edges = [float("-inf"), *sorted(set(found or [0.5])), float("inf")]
+    binned = Bucketizer(splits=edges, inputCol=score, outputCol="bin").transform(scored)
+    above = F.col(score) > F.get(F.lit(edges), F.col("bin").cast("int"))
+    per = binned.groupBy("bin", above.alias("above")).agg(
         F.sum((F.col("label") == 1).cast("long")).alias("pos"),
         F.sum((F.col("label") == -1).cast("long")).alias("neg"))
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most two rows per quantile.
+    w = Window.orderBy("bin", "above").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     tot = ranked.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                      F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"))
@@ -536,3 +547,27 @@ SELECT names.feature, count(p.features[u.j + 1]) AS n, avg(p.features[u.j + 1])
        max(p.features[u.j + 1]) AS max
 FROM u JOIN names USING (j) CROSS JOIN (SELECT * FROM prepared WHERE split = 'train') p
 GROUP BY names.feature"""
+
+OPTIMALITY_SQL = _SCORED + """,
+c AS (SELECT unnest(range(0, 16)) AS j, unnest([""" + ", ".join(f"b{j}" for j in range(len(FEATURE_NAMES))) + """]) AS beta,
+             unnest([""" + ", ".join(f"'{n}'" for n in FEATURE_NAMES) + """]) AS feature FROM b),
+g AS (SELECT c.j, sum(s.features[c.j + 1] * ((s.label + 1) / 2 - s.probability)) AS g
+      FROM c CROSS JOIN (SELECT * FROM scored_p WHERE split = 'train') s GROUP BY c.j)
+SELECT j::INTEGER AS feature_id, feature, beta, g,
+       CASE WHEN beta <> 0 THEN abs(g - sign(beta)) ELSE greatest(abs(g) - 1, 0) END AS violation
+FROM c JOIN g USING (j)"""
+
+LARGEST_PENALTY_SQL = PREPARED_SCREENINGS_SQL + """,
+g AS (SELECT j, abs(sum(features[j + 1] * label / 2)) AS v FROM (SELECT unnest(range(0, 16)) AS j)
+      CROSS JOIN (SELECT * FROM prepared WHERE split = 'train') GROUP BY j)
+SELECT v AS lambda_max, [""" + ", ".join(f"'{n}'" for n in FEATURE_NAMES) + """][j + 1] AS feature FROM g ORDER BY v DESC, j LIMIT 1"""
+
+THRESHOLDS_SQL = _SCORED + """,
+t AS (SELECT round(0.05 * unnest(range(1, 20)), 2)::DOUBLE AS threshold),
+n AS (SELECT threshold, count(*) FILTER (WHERE probability > threshold AND label = 1) AS tp,
+             count(*) FILTER (WHERE probability > threshold AND label = -1) AS fp,
+             count(*) FILTER (WHERE probability <= threshold AND label = -1) AS tn,
+             count(*) FILTER (WHERE probability <= threshold AND label = 1) AS fn
+      FROM t CROSS JOIN (SELECT * FROM scored_p WHERE split = 'test') GROUP BY threshold)
+SELECT threshold, tp, fp, tn, fn, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+       (tp + tn) / (tp + fp + tn + fn) AS accuracy FROM n"""

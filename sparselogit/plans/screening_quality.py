@@ -26,7 +26,7 @@ from sparselogit.plans.screening_data import (
     prepared, split_observations, write_test_part, write_training_part,
 )
 from sparselogit.session import scratch_path
-from sparselogit.sources.tables import SCREENING_FEATURES, read_table
+from sparselogit.sources.tables import SCREENING_FEATURES, SCREENINGS_SCHEMA, read_table
 
 MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -332,3 +332,8 @@ FEATURE_MAJOR_TRAINING_SQL = PREPARED_SCREENINGS_SQL + """
 SELECT (u.i - 1)::INTEGER AS feature_id, row_id, u.v AS value
 FROM (SELECT row_id, unnest(list_concat(features, [label::DOUBLE])) AS v,
              unnest(range(1, 18)) AS i FROM prepared WHERE split = 'train') u"""
+
+MISSING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}', count(*), count(*) - count({f.name}), " + (
+        f"count(*) FILTER (WHERE isnan({f.name})), count(*) FILTER (WHERE isinf({f.name}))" if f.dataType == T.DoubleType() else "0, 0")
+    + " FROM screenings" for f in SCREENINGS_SCHEMA.fields)
