@@ -71,3 +71,18 @@ def document_quality_model(spark: SparkSession, data_dir: str, lam: float = 1.0)
     return coefs.select("feature", "coefficient",
                         F.lit(summary["n"]).cast("bigint").alias("n_test"),
                         F.lit(summary["n_correct"]).cast("bigint").alias("n_correct"))
+
+
+# DuckDB: the same statistics of every labelled document, as a WITH clause ending in `docs`.
+DOCUMENT_FEATURES_SQL = """
+WITH docs AS (
+  SELECT doc_id, ln(1 + n_chars) - 7 AS x1,
+         4 * (len(list_distinct(string_split(text, ' '))) / len(string_split(text, ' ')) - 0.75) AS x2,
+         8 * (length(regexp_replace(text, '[^A-Za-z]', '', 'g')) / nullif(length(text), 0) - 0.75) AS x3,
+         2 * quality - 1 AS label
+  FROM documents JOIN labels USING (doc_id))
+"""
+
+QUALITY_SCORES_SQL = DOCUMENT_FEATURES_SQL + """
+SELECT doc_id, m, 1 / (1 + exp(-m)), CASE WHEN 1 / (1 + exp(-m)) > 0.5 THEN 1 WHEN m IS NOT NULL THEN -1 END, label
+FROM (SELECT *, 3 + x1 + 4.5 * x2 + 5 * x3 AS m FROM docs)"""

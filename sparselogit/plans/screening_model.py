@@ -571,3 +571,9 @@ n AS (SELECT threshold, count(*) FILTER (WHERE probability > threshold AND label
       FROM t CROSS JOIN (SELECT * FROM scored_p WHERE split = 'test') GROUP BY threshold)
 SELECT threshold, tp, fp, tn, fn, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
        (tp + tn) / (tp + fp + tn + fn) AS accuracy FROM n"""
+
+STANDARDIZED_SQL = PREPARED_SCREENINGS_SQL + """,
+t AS (SELECT """ + ", ".join(f"avg(features[{j + 1}]) AS m{j}, stddev_samp(features[{j + 1}]) AS s{j}"
+                              for j in range(1, len(FEATURE_NAMES))) + """ FROM prepared WHERE split = 'train')
+SELECT row_id, [1.0::DOUBLE, """ + ", ".join(f"coalesce((features[{j + 1}] - m{j}) / nullif(s{j}, 0), 0)"
+                                     for j in range(1, len(FEATURE_NAMES))) + """], label, split FROM prepared CROSS JOIN t"""
