@@ -337,3 +337,6 @@ MISSING_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{f.name}', count(*), count(*) - count({f.name}), " + (
         f"count(*) FILTER (WHERE isnan({f.name})), count(*) FILTER (WHERE isinf({f.name}))" if f.dataType == T.DoubleType() else "0, 0")
     + " FROM screenings" for f in SCREENINGS_SCHEMA.fields)
+
+FLAT_TEST_ROWS_SQL = PREPARED_SCREENINGS_SQL + "SELECT row_id, " + ", ".join(
+    f"features[{j}]" for j in range(1, len(FEATURE_NAMES) + 1)) + ", label FROM prepared WHERE split = 'test'"
