@@ -22,7 +22,6 @@ Message = dict[str, str]
 
 # Stands in for a turn's text to show where the template puts it; a private-use character.
 PROBE = "\ue000"
-CONTEXT_TURNS = 256
 
 _CONTROL = re.compile(r"<(\\*/?s>)|\[(\\*/?INST\])")
 _ESCAPED = re.compile(r"<\\(\\*/?s>)|\[\\(\\*/?INST\])")
@@ -52,7 +51,7 @@ def read_turns(text: str) -> list[Message]:
 class Transcript:
     """One conversation's output so far, which grows turn by turn."""
 
-    def __init__(self, template: Callable[[list[Message]], str], context_turns: int):
+    def __init__(self, template: Callable[[list[Message]], str], context_turns: int | None):
         self.template, self.context_turns = template, context_turns
         self.messages: list[Message] = []
         self.written = ""
@@ -71,7 +70,7 @@ class Transcript:
                  self.dropped + end if shown else None, kept < len(self.written))
         self.messages.append({"role": role, "content": text})
         self.written = output
-        if len(self.messages) >= 2 * self.context_turns:
+        if self.context_turns and len(self.messages) >= 2 * self.context_turns:
             self.messages = self.messages[-self.context_turns:]
             self.written = self.template(self.messages)
             self.dropped += len(output) - len(self.written)
@@ -83,7 +82,7 @@ def _shared_start(a: str, b: str) -> int:
 
 
 def format_conversations(turns: DataFrame, template: Callable[[list[Message]], str] = instruction_template,
-                         learned_roles: tuple[str, ...] = ("assistant",), context_turns: int = CONTEXT_TURNS,
+                         learned_roles: tuple[str, ...] = ("assistant",), context_turns: int | None = None,
                          conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                          text_col: str = "text") -> DataFrame:
     """What each turn adds to its conversation's text: one row per row of `turns`.
@@ -97,9 +96,14 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Message]], s
     Turns are taken by `turn_col`, nulls first, ties by role and text; repeated rows are
     turns of their own. Null roles and texts are empty. Rows without a conversation id form one
     conversation. Extra columns are ignored. The rows of a conversation come together and in
-    order, and a task holds no more than 2 * `context_turns` turns of it: from there on, the
-    template is shown only the last `context_turns` or more turns before each one.
+    order. The template is shown all turns before each one, so a task holds a conversation's turns.
+
+    `context_turns` is for templates that write a turn from no more than that many turns
+    before it: they are shown fewer turns, with the same result in less time and memory. The
+    default template writes every turn by itself, so it always works that way.
     """
+    if template is instruction_template and context_turns is None:
+        context_turns = 1
     rows = turns.select(column(turns, conv_col).cast("long").alias("conv_id"), column(turns, turn_col).alias("turn"),
                         *[F.coalesce(column(turns, c).cast("string"), F.lit("")).alias(name)
                           for c, name in ((role_col, "role"), (text_col, "text"))])

@@ -84,3 +84,16 @@ def test_odd_rows_and_empty_tables(turns):
     assert [(r["conv_id"], read_turns(r["added"])[0]["content"]) for r in got] == [
         (None, "a"), (None, "b"), (5, "z"), (5, "same"), (5, "same")]
     assert conversation_digests(format_conversations(rows.filter("false"))).count() == 0
+
+
+def test_a_template_sees_all_turns_of_a_long_conversation(spark):
+    # Turns made up for the test.
+    turns = spark.createDataFrame([(1, i, "user", f"word {i}") for i in range(700)],
+                                  "conv_id long, turn int, role string, text string")
+
+    def numbered(messages):
+        return "".join([f"[{i} after {messages[0]['content']}] {m['content']}\n" for i, m in enumerate(messages)])
+
+    rows = format_conversations(turns, numbered).orderBy("position").collect()
+    assert "".join(r["added"] for r in rows) == numbered([{"role": "user", "content": f"word {i}"} for i in range(700)])
+    assert not any(r["rewrites"] for r in rows)
