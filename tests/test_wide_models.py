@@ -120,3 +120,8 @@ def test_library_fit_that_stops_early_is_refused(spark, narrow):
     assert objective(X, y, beta, 1.0) <= minimum(X, y, 1.0) * (1 + 1e-6)
     with pytest.raises(RuntimeError, match="stopped early"):
         library_fit(rows, 1.0, max_iter=2)
+
+
+def test_softplus_sums_equal_a_plain_sum():
+    m, t, steps = PICK.normal(size=1300) * 300, PICK.normal(size=1300) * 50, np.array([0.01, 0.5, 1.0])
+    np.testing.assert_allclose(training.softplus_sums(m, t, steps), np.logaddexp(0, m + steps[:, None] * t).sum(axis=1))
