@@ -122,6 +122,15 @@ def test_library_fit_that_stops_early_is_refused(spark, narrow):
         library_fit(rows, 1.0, max_iter=2)
 
 
+def test_the_library_reaches_the_minimum_on_uncentred_features_in_few_iterations(spark):
+    X = np.column_stack([np.ones(400), PICK.normal(size=(400, 3)) + 5])
+    y = np.where(X[:, 1] + X[:, 2] + PICK.normal(size=400) > 10.7, 1, -1)
+    rows = spark.createDataFrame([(i, x.tolist(), int(label)) for i, (x, label) in enumerate(zip(X, y))],
+                                 "row_id long, features array<double>, label int").repartition(2)
+    beta = library_fit(rows, 0.5, max_iter=14)
+    assert objective(X, y, beta, 0.5) <= minimum(X, y, 0.5) * (1 + 1e-5)
+
+
 def test_softplus_sums_equal_a_plain_sum():
     m, t, steps = PICK.normal(size=1300) * 300, PICK.normal(size=1300) * 50, np.array([0.01, 0.5, 1.0])
     np.testing.assert_allclose(training.softplus_sums(m, t, steps), np.logaddexp(0, m + steps[:, None] * t).sum(axis=1))
