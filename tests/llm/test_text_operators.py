@@ -83,6 +83,34 @@ def test_copies_of_a_text_that_are_not_alike_themselves_stay_one_group(spark):
     assert {r["component_id"] for r in got} == {1}
 
 
+def test_texts_just_short_of_near_copies_are_sent_once_not_per_band(spark, monkeypatch):
+    # Every copy of the made-up text has other words changed, so that few of them are linked.
+    rows = []
+    for k in range(24):
+        pick, w = random.Random(k), words(7, 400).split()
+        for at in pick.sample(range(400), 11):
+            w[at] = f"new{k}_{at}"
+        rows.append((k, " ".join(w)))
+    sent, map_arrow = [], minhash.map_arrow
+
+    def counted(df, function, schema):
+        if "cell" in df.columns:
+            sent.append(df.count())
+        return map_arrow(df, function, schema)
+
+    monkeypatch.setattr(minhash, "map_arrow", counted)
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets, want = [shingles(t) for _, t in rows], list(range(24))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if p == high else p for p in want]
+    assert got == dict(enumerate(want)) and len(set(want)) > 1
+    assert 0 < sum(sent) <= 2 * len(rows)
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, empty):
     rows = [(i, words(i, 1 + i % 40) if i % 11 else None, ("big" if i % 3 else f"s{i % 6}") if i % 13 else None)
             for i in range(1500)]
