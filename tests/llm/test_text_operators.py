@@ -59,6 +59,28 @@ def test_components_of_chains_stars_and_odd_links(spark):
     assert got == want
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    stored = []
+    store = components.store
+    monkeypatch.setattr(components, "store", lambda df, name: stored.append(name) or store(df, name))
+    stars = spark.createDataFrame([(1, 2), (3, 1), (7, 8)], "a long, b long")
+    assert dict(map(tuple, components.connected_components(stars).collect())) == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+    assert len(stored) == 1
+
+
+def test_few_groups_are_compared_without_a_search_for_overlaps(spark, monkeypatch):
+    # Made-up groups: three documents in two groups, among a hundred documents.
+    members = spark.createDataFrame([(1, 1, 1, 1), (1, 2, 2, 1), (2, 1, 1, 1), (2, 3, 3, 1)],
+                                    "band long, doc_id long, component long, main long")
+    searched = []
+    find = minhash.connected_components
+    monkeypatch.setattr(minhash, "connected_components", lambda links: searched.append(1) or find(links))
+    assert sorted(map(tuple, minhash.in_families(members, 100).collect())) == sorted(map(tuple, members.collect()))
+    assert not searched
+    assert {r["doc_id"] for r in minhash.in_families(members, 1).collect()} == {1, 2, 3}
+    assert searched
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     sets = [shingles(t) for t in ODD_TEXTS]
     parent = list(range(len(sets)))
