@@ -50,6 +50,32 @@ def test_every_block_count_has_its_own_iterates(spark, narrow):
     assert len({round(r.objective, 6) for r in fitted.values()}) > 1
 
 
+def test_most_iterations_of_a_block_fit_take_one_pass(narrow):
+    X, y = narrow
+
+    class Blocks:
+        """All rows in one block, counting the passes over them."""
+
+        passes = 0
+
+        def getNumPartitions(self):
+            return 1
+
+        def mapPartitions(self, function):
+            Blocks.passes += 1
+            self.sums = list(function(iter([(training.DenseRows(X), y)])))
+            return self
+
+        def treeReduce(self, add, depth):
+            return self.sums[0]
+
+    fit = training.fit_block_sweeps(Blocks(), Layout(6), 1.0, 2, tol=1e-7)
+    beta, _, iterations = block_descent(X, y, 1.0, 2, 500, 1e-7)
+    assert fit.iterations == iterations > 10
+    assert Blocks.passes < 1.6 * iterations
+    np.testing.assert_allclose(fit.beta, beta, rtol=1e-6, atol=1e-9)
+
+
 def test_blocks_send_only_their_own_curvature():
     class Spy(Exception):
         pass
