@@ -123,3 +123,29 @@ def test_panel_scores_follow_corrections_and_withdrawals(spark, tmp_path):
     deliver(2, [(6, 10, 1, None, 6), (7, 10, 2, 99.0, 4), (8, 20, 1, 0.0, 6), (9, 40, 1, -1.0, 5)])
     assert scores() == {10: (1.0, 1), 20: (-1.0, -1), 30: (-1.0, -1), 40: (-3.0, -1)}
     assert scores() == {10: (1.0, 1), 20: (-1.0, -1), 30: (-1.0, -1), 40: (-3.0, -1)}
+
+
+def test_panel_scores_of_odd_deliveries(spark, tmp_path, monkeypatch):
+    """Made-up results: incomplete and repeated rows, tests outside the model, huge values that cancel out."""
+    rows = [(1, 10, 1, 1e17, 5), (2, 10, 2, 1.0, 5), (3, 10, 3, -1e17, 5), (4, 20, 9, 7.0, 5), (5, 20, 0, 7.0, 5),
+            (6, 30, 1, 2.0, 5), (6, 30, 1, 2.0, 5), (7, 30, 1, 3.0, 4), (8, 40, 2, float("inf"), 5), (9, 50, 2, None, 5),
+            (None, 60, 1, 1.0, 5), (11, None, 1, 1.0, 5), (12, 60, None, 1.0, 5), (13, 60, 1, 1.0, None)]
+    spark.createDataFrame(rows, "delivery_id bigint, panel_id bigint, feature_id int, value double, day int") \
+        .selectExpr("delivery_id", "panel_id", "feature_id", "value", "timestamp_seconds(day * 86400) as reported_ts") \
+        .write.parquet(str(tmp_path / "src"))
+    plans = []
+    run = panels.run_to_end
+    monkeypatch.setattr(panels, "run_to_end", lambda stream, *rest: plans.append(
+        stream._jdf.queryExecution().analyzed().toString()) or run(stream, *rest))
+
+    def scores(name, coefficients):
+        weights = spark.createDataFrame(coefficients, "feature_id int, coefficient double")
+        got = panels.score_panel_stream(spark, _stream(spark, str(tmp_path / "src"), "panel_deliveries"), weights,
+                                        str(tmp_path / name), str(tmp_path / f"{name}-ck"))
+        return {r["panel_id"]: r["margin"] for r in got.collect()}
+
+    model = [(0, 0.5), (1, 1.0), (2, 1.0), (3, 1.0), (4, None)]
+    assert scores("all", model) == {10: 1.5, 20: 0.5, 30: 2.5, 40: None, 50: 0.5}
+    assert scores("intercept", [(0, 0.5)]) == dict.fromkeys([10, 20, 30, 40, 50], 0.5)
+    # A call of Python per panel costs far more than the score itself.
+    assert not any("Pandas" in plan or "Python" in plan for plan in plans)
