op7_fingerprints: write hashes in bulk and split fingerprints once

Symptom: op7_fingerprints took 838 CPU seconds a GB of input, 459 in the JVM and 369 in Python.
Evidence: in a profile, two thirds of the Python time went into writing each hash as text by itself. The likeness of two fingerprints took twice its time because Spark split them into hashes anew inside a condition.
Fix: all hashes of a batch are turned into text at once. The likeness is one expression without a condition, so Spark splits each fingerprint once and uses the parts in all comparisons. Fingerprints and likeness stay the same.
Effect: at 0.6 GB of input CPU 830 -> 404 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4672 -> 2499 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 74 -> 32 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 370 -> 318 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +24,19 @@ DIGITS = 11
 LIMIT = f"{(1 << 44) // FRACTION:0{DIGITS}x}"
 
 
-def text_fingerprints(texts: pa.Array) -> list[str]:
+def text_fingerprints(texts: pa.Array) -> pa.Array:
     """A fingerprint for each text: kept hashes in increasing order, comma-joined.
 
     A text none of whose hashes is below the threshold keeps its smallest one, so
     only texts without words have an empty fingerprint.
     """
     hashes, bounds = shingle_sets(texts, SHINGLE_WORDS)
-    limit = np.uint64((1 << 64) // FRACTION)
-    below = np.concatenate([[0], np.cumsum(hashes < limit)])[bounds]
-    out = []
-    for a, b, n in zip(bounds[:-1].tolist(), bounds[1:].tolist(), np.diff(below).tolist()):
-        kept = hashes[a:min(b, a + max(1, n))]
-        out.append(",".join([f"{x >> 20:0{DIGITS}x}" for x in kept.tolist()]))
-    return out
+    keep = hashes < np.uint64((1 << 64) // FRACTION)
+    keep[bounds[:-1][np.diff(bounds) > 0]] = True  # each text's smallest
+    digits = pa.array(hashes[keep].astype(">u8").tobytes().hex(",", 8).split(",") if len(hashes) else [], pa.string())
+    kept_bounds = np.concatenate([[0], np.cumsum(keep)])[bounds]
+    kept = pa.ListArray.from_arrays(pa.array(kept_bounds, pa.int32()), pc.utf8_slice_codeunits(digits, 0, DIGITS))
+    return pc.binary_join(kept, ",")
 
 
 def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -52,7 +52,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     def run(batches):
         for batch in batches:
             for part in slices(batch, next(iter(columns))):
-                made = {new: pa.array(text_fingerprints(part.column(old)), pa.string()) for old, new in columns.items()}
+                made = {new: text_fingerprints(part.column(old)) for old, new in columns.items()}
                 yield pa.record_batch([*part.columns, *made.values()], [*part.schema.names, *made])
 
     new = docs.select("*", *[F.lit("").alias(c) for c in columns.values()]).schema
@@ -74,7 +74,8 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     """Estimated Jaccard similarity of two texts; 1 if both have no words."""
     union = F.size(F.array_union(_hashes(a), _hashes(b)))
     shared = F.size(F.array_intersect(_hashes(a), _hashes(b)))
-    return F.when(union == 0, 1.0).otherwise(shared / union)
+    # An empty union counts as one shared hash. Without a condition, Spark splits each fingerprint only once.
+    return (shared + (union == 0).cast("int")) / F.greatest(union, F.lit(1))
 
 
 def containment(part: str | Column, whole: str | Column) -> Column:

@@ -10,6 +10,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -268,6 +269,26 @@ def test_fingerprints_estimate_likeness_and_merge(spark, docs, empty):
     assert fingerprints.add_fingerprints(empty, {"text": "mark"}).count() == 0
 
 
+def test_fingerprints_hold_the_lower_half_of_the_hashes(spark, docs):
+    """Also for texts without words, alone or among others."""
+    hashes, bounds = (x.tolist() for x in shingle_sets(pa.array(ODD_TEXTS), 5))
+    sets = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
+    want = [",".join(f"{x >> 20:011x}" for x in [x for x in s if x < 1 << 63] or s[:1]) for s in sets]
+    made = fingerprints.text_fingerprints(pa.array(ODD_TEXTS))
+    assert made.to_pylist() == want and min(map(len, want)) == 0 and any(x[:1] >= "8" for x in want)
+    assert fingerprints.text_fingerprints(pa.array([None, " "], pa.string())).to_pylist() == ["", ""]
+    got = {r["doc_id"]: r["mark"] for r in fingerprints.add_fingerprints(docs, {"text": "mark"}).collect()}
+    assert got == dict(enumerate(want))
+
+
+def test_likeness_of_odd_fingerprints(spark):
+    rows = [("", ""), ("", "1"), ("1,2", "2,3"), ("1,1,2", "1,2,2"), (None, "1"), (None, None), ("", None)]
+    alike = spark.createDataFrame(rows, "a string, b string").select(fingerprints.likeness("a", "b").alias("x"))
+    assert [r["x"] for r in alike.collect()] == [1.0, 0.0, 1 / 3, 1.0, None, None, None]
+    # Spark makes what a condition's branches need anew, here all hashes of both texts.
+    assert "CASE" not in alike._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_short_texts_are_found_in_long_ones(spark):
     long = words(7, 3000, 10**6).split()
     rows = [(" ".join(long[i:i + n]), " ".join(long)) for n in (5, 12, 30) for i in range(0, 2900, 29)]
@@ -360,7 +381,5 @@ def test_unigram_model_equals_the_public_library():
 
 
 def test_shingle_sets_equal_plain_python():
-    import pyarrow as pa
-
     _, bounds = shingle_sets(pa.array(ODD_TEXTS), 5)
     assert np.diff(bounds).tolist() == [len(shingles(t)) for t in ODD_TEXTS]
