@@ -15,6 +15,7 @@ from bisect import bisect_left
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,12 @@ BASE64_LINE = re.compile(r"(?:\\+[nrt])*([A-Za-z0-9+/]+)")
 HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){32,}|(?:[0-9A-F]{2}){32,}")
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 OPENSSH = b"openssh-key-v1\0"
+# What a text with any finding has: the start of an assignment's value, an access key, a run of
+# hex or base64 digits, or a signed token. Arrow's engine finds it far faster than the patterns above.
+POSSIBLE = "|".join([
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
+    r"AKIA[A-Z0-9]{14}", r"[0-9a-f]{16}", r"[A-Za-z0-9+/]{40}", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]",
+])
 
 
 def nested_fields(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -175,7 +182,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
 
 def _scan(batches):
     for batch in batches:
-        rows = [find_secrets(t or "") for t in batch.column("text").to_pylist()]
+        texts = batch.column("text")
+        searched = pc.if_else(pc.match_substring_regex(texts, POSSIBLE), texts, pa.scalar(None, texts.type))
+        rows = [find_secrets(t) if t else [] for t in searched.to_pylist()]
         kind = pa.array([[x[2] for x in r] for r in rows], pa.list_(pa.string()))
         start = pa.array([[x[0] for x in r] for r in rows], pa.list_(pa.int64()))
         end = pa.array([[x[1] for x in r] for r in rows], pa.list_(pa.int64()))

@@ -214,6 +214,25 @@ def test_secrets_are_confirmed_by_structure(docs, empty):
     assert secret_scan.scan_secrets(docs).count() == len(ODD_TEXTS) and secret_scan.scan_secrets(empty).count() == 0
 
 
+def test_only_texts_that_may_hold_secrets_are_searched(monkeypatch):
+    """Made-up secrets, each as short as it can be, in odd surroundings; the last character decides."""
+    key = lambda n: _der(0x30, _der(2, b"\1") + _der(4, b"\xab" * n) + _der(0xA0, b"\xab" * 3))  # n + 12 bytes
+    head = base64.urlsafe_b64encode(b'{"alg":""}').decode().rstrip("=")
+    found = ["pAssWd:abcdefghijkl", "API_KEY\"  =  'a.b-c_d/e+f=", "apikey=" + "=" * 12, "AKIA" + "Z" * 14, "0123456789abcdef",
+             base64.b64encode(key(18)).decode(), key(20).hex().upper(), f"{head}.a.b"]
+    missed = [t[:-1] for t in found]
+    texts = [None, "", "ſecret=abcdefghijkl", *missed, *found, *(f"é\0\n{t}\n" for t in found), *ODD_TEXTS]
+    want = [secret_scan.find_secrets(t or "") for t in texts]
+    assert all(want[11:27]) and not any(want[:11])
+    calls, find = [], secret_scan.find_secrets
+    monkeypatch.setattr(secret_scan, "find_secrets", lambda text: calls.append(text) or find(text))
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    got, = secret_scan._scan([batch])
+    rows = zip(*(got.column(c).to_pylist() for c in ("starts", "ends", "kinds")))
+    assert [list(zip(*row)) for row in rows] == want
+    assert set(found) <= set(calls) and not set(ODD_TEXTS) & set(calls)
+
+
 def test_keys_are_found_however_their_lines_are_written():
     """The keys are made up: right lengths, meaningless numbers."""
     rsa = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([k + 1] * 30)) for k in range(8)))  # 262 bytes
